@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from logsieve.functions.text import display_weight
 
 
-def top_n(scores: DataFrame, key: str, n: int = 10, by: str = "score") -> DataFrame:
-    """The first n rows by `by` descending, then `key` ascending, with rank 1..n."""
-    order = [F.col(by).desc(), F.col(key).asc()]
+def top_n(scores: DataFrame, key: str | list[str], n: int = 10, by: str = "score") -> DataFrame:
+    """The first n rows by `by` descending, then `key` column(s) ascending, with rank 1..n."""
+    keys = [key] if isinstance(key, str) else list(key)
+    order = [F.col(by).desc(), *[F.col(k).asc() for k in keys]]
     best = scores.orderBy(*order).limit(n)
     # The window runs over at most n rows that the limit already gathered.
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))

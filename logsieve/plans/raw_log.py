@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from logsieve.functions.text import ipv4_network
-from logsieve.operators import detect, normalize, rank, score
+from logsieve.operators import deliveries, detect, normalize, rank, score, traffic, verdicts
 from logsieve.sources import tables
 
 
@@ -152,3 +152,97 @@ def subnet_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.sum("recovery").alias("recovery"),
         F.sum("score").alias("score"),
     )
+
+
+def rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client-second and client-URL roll-up of the raw log's request statistics."""
+    return score.signal_rollup(stats(spark, tables_dir))
+
+
+def recovery_pair_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reqs = requests(spark, tables_dir)
+    return traffic.recovery_pair_times(detect.request_stats(reqs), reqs)
+
+
+def hourly_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.hourly_request_volume(requests(spark, tables_dir))
+
+
+def url_status_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.url_status_counts(requests(spark, tables_dir))
+
+
+def client_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.client_profiles(rollup(spark, tables_dir))
+
+
+def url_attack_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.url_attack_rates(stats(spark, tables_dir))
+
+
+def injection_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return traffic.injection_payloads(requests(spark, tables_dir))
+
+
+def busiest_client_seconds(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
+    """The n busiest client-seconds, ties by ip, log_date, log_time."""
+    return rank.top_n(request_rates(spark, tables_dir), ["ip", "log_date", "log_time"], n,
+                      by="requests").select("rank", "ip", "log_date", "log_time", "requests")
+
+
+def burst_threshold_sweep(spark: SparkSession, tables_dir: str,
+                          thresholds: tuple[int, ...] = (50, 100, 150, 200)) -> DataFrame:
+    return traffic.burst_threshold_sweep(request_rates(spark, tables_dir), thresholds)
+
+
+def coordinated_bursts(spark: SparkSession, tables_dir: str,
+                       threshold: int = detect.DEFAULT_BURST_THRESHOLD) -> DataFrame:
+    return traffic.coordinated_bursts(burst_seconds(spark, tables_dir, threshold))
+
+
+def attacker_url_targets(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    rolled = rollup(spark, tables_dir)
+    top = rank.top_n(score.ip_scores_from_rollup(rolled), "ip", n)
+    return traffic.attacker_url_targets(rolled, top)
+
+
+def site_threat_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reqs = normalize.normalize_requests(tables.access_lines(spark, tables_dir), keep=["delivery_id"])
+    seconds = traffic.site_requests(reqs, tables.log_deliveries(spark, tables_dir))
+    return traffic.site_threat_summary(seconds)
+
+
+def late_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    reqs = normalize.normalize_requests(tables.access_lines(spark, tables_dir), keep=["delivery_id"])
+    return deliveries.late_lines(reqs, tables.log_deliveries(spark, tables_dir))
+
+
+def redelivered_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.redelivered_files(
+        tables.log_deliveries(spark, tables_dir), tables.access_lines(spark, tables_dir))
+
+
+def delivery_lag_by_site(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return deliveries.delivery_lag_by_site(tables.log_deliveries(spark, tables_dir))
+
+
+def rejected_line_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    rejected = normalize.rejected_lines(tables.access_lines(spark, tables_dir), keep=["delivery_id"])
+    return deliveries.rejected_line_summary(rejected, tables.log_deliveries(spark, tables_dir))
+
+
+def current_ip_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return verdicts.current_ip_verdicts(tables.ip_verdicts(spark, tables_dir))
+
+
+def verdict_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return verdicts.verdict_history(tables.ip_verdicts(spark, tables_dir))
+
+
+def labeled_ip_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return verdicts.labeled_ip_scores(ip_scores(spark, tables_dir),
+                                      current_ip_verdicts(spark, tables_dir))
+
+
+def triage_queue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return verdicts.triage_queue(ip_scores(spark, tables_dir), current_ip_verdicts(spark, tables_dir))

@@ -176,3 +176,197 @@ SELECT CAST(row_number() OVER (ORDER BY score DESC, url) AS INTEGER) AS rank,
        url, score, url || '(' || score || ')' AS label,
        CAST({WEIGHT} AS BIGINT) AS weight
 FROM url_scores ORDER BY score DESC, url LIMIT 10"""
+
+DAILY_IP_SCORES_SQL = REQUESTS + """
+, day_ordered AS (
+  SELECT log_date, ip, url, status,
+         max(CASE WHEN status = '500' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY log_date, ip, url ORDER BY log_time, line_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS error_before
+  FROM requests
+),
+day_recoveries AS (
+  SELECT log_date, ip, url, sum(CASE WHEN status = '500' THEN 1 ELSE 0 END) AS errors
+  FROM day_ordered GROUP BY log_date, ip, url
+  HAVING max(CASE WHEN status = '200' AND error_before = 1 THEN 1 ELSE 0 END) = 1
+),
+day_signals AS (
+  SELECT log_date, ip, count(*) AS injection, 0 AS burst, 0 AS recovery FROM flagged GROUP BY ALL
+  UNION ALL
+  SELECT log_date, ip, 0, count(*), 0 FROM rates WHERE requests > 100 GROUP BY ALL
+  UNION ALL
+  SELECT log_date, ip, 0, 0, sum(errors) FROM day_recoveries GROUP BY ALL
+),
+daily AS (
+  SELECT log_date, ip, sum(injection)::BIGINT AS injection, sum(burst)::BIGINT AS burst,
+         sum(recovery)::BIGINT AS recovery,
+         (sum(injection) + sum(burst) + sum(recovery))::BIGINT AS score
+  FROM day_signals GROUP BY log_date, ip
+)
+"""
+
+DAILY_IP_SCORES_RESULT_SQL = DAILY_IP_SCORES_SQL + "SELECT * FROM daily"
+
+DAILY_SCORE_CHANGES_SQL = DAILY_IP_SCORES_SQL + """
+SELECT log_date, ip, score,
+       lag(log_date) OVER w AS prev_date, lag(score) OVER w AS prev_score,
+       score - lag(score) OVER w AS change
+FROM daily WINDOW w AS (PARTITION BY ip ORDER BY log_date)"""
+
+SUBNET_SCORES_SQL = REQUESTS + r"""
+SELECT CASE WHEN regexp_matches(ip, '^[0-9]+\.[0-9]+\.[0-9]+\.[0-9]+$')
+            THEN regexp_extract(ip, '^([0-9]+\.[0-9]+\.[0-9]+)\.', 1) || '.0/24' ELSE ip END AS network,
+       count(*)::BIGINT AS clients, sum(injection)::BIGINT AS injection, sum(burst)::BIGINT AS burst,
+       sum(recovery)::BIGINT AS recovery, sum(score)::BIGINT AS score
+FROM ip_scores GROUP BY 1"""
+
+RECOVERY_PAIR_TIMES_SQL = REQUESTS + """
+, fe AS (
+  SELECT ip, url, min({'d': log_date, 't': log_time, 'l': line_id}) AS fe
+  FROM requests WHERE status = '500' GROUP BY ip, url
+), fr AS (
+  SELECT p.ip, p.url, min({'d': p.log_date, 't': p.log_time, 'l': p.line_id}) AS fr
+  FROM requests p JOIN fe USING (ip, url)
+  WHERE p.status = '200' AND {'d': p.log_date, 't': p.log_time, 'l': p.line_id} > fe.fe
+  GROUP BY p.ip, p.url
+), last_any AS (
+  SELECT ip, url, max(log_date || ' ' || log_time) AS last_status_time FROM requests GROUP BY ip, url
+)
+SELECT r.ip, r.url, r.errors, fe.fe.d || ' ' || fe.fe.t AS first_error,
+       fr.fr.d || ' ' || fr.fr.t AS first_recovery, l.last_status_time
+FROM recoveries r JOIN fe USING (ip, url) JOIN fr USING (ip, url) JOIN last_any l USING (ip, url)"""
+
+HOURLY_REQUEST_VOLUME_SQL = REQUESTS + """
+SELECT log_date || ' ' || substr(log_time, 1, 2) AS hour, count(*)::BIGINT AS requests,
+       count(DISTINCT ip)::BIGINT AS clients,
+       count(*) FILTER (WHERE starts_with(status, '5'))::BIGINT AS errors
+FROM requests GROUP BY 1"""
+
+URL_STATUS_COUNTS_SQL = REQUESTS + """
+SELECT url, status, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS clients
+FROM requests GROUP BY url, status"""
+
+CLIENT_PROFILES_SQL = REQUESTS + """
+SELECT p.ip, p.requests, p.urls, p.seconds, p.first_seen, p.last_seen, p.errors,
+       coalesce(s.injection, 0)::BIGINT AS injection, coalesce(s.burst, 0)::BIGINT AS burst,
+       coalesce(s.recovery, 0)::BIGINT AS recovery
+FROM (
+  SELECT ip, count(*)::BIGINT AS requests, count(DISTINCT url)::BIGINT AS urls,
+         count(DISTINCT (log_date, log_time))::BIGINT AS seconds,
+         min(log_date || ' ' || log_time) AS first_seen, max(log_date || ' ' || log_time) AS last_seen,
+         count(*) FILTER (WHERE status = '500')::BIGINT AS errors
+  FROM requests GROUP BY ip
+) p LEFT JOIN ip_scores s USING (ip)"""
+
+URL_ATTACK_RATES_SQL = REQUESTS + f"""
+SELECT url, count(*)::BIGINT AS requests, count(*) FILTER (WHERE {FLAGGED})::BIGINT AS flagged,
+       (count(*) FILTER (WHERE {FLAGGED}))::DOUBLE / count(*)::DOUBLE AS share
+FROM requests GROUP BY url"""
+
+INJECTION_PAYLOADS_SQL = REQUESTS + """
+SELECT param, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS clients,
+       min(log_date || ' ' || log_time) AS first_seen, max(log_date || ' ' || log_time) AS last_seen
+FROM flagged GROUP BY param"""
+
+BUSIEST_CLIENT_SECONDS_SQL = REQUESTS + """
+SELECT CAST(row_number() OVER (ORDER BY requests DESC, ip, log_date, log_time) AS INTEGER) AS rank,
+       ip, log_date, log_time, requests
+FROM rates ORDER BY requests DESC, ip, log_date, log_time LIMIT 100"""
+
+BURST_THRESHOLD_SWEEP_SQL = REQUESTS + """
+SELECT ip, t.threshold::INTEGER AS threshold, count(*)::BIGINT AS burst
+FROM rates, (VALUES (50), (100), (150), (200)) t(threshold)
+WHERE requests > t.threshold GROUP BY ip, t.threshold"""
+
+COORDINATED_BURSTS_SQL = REQUESTS + """
+SELECT log_date, log_time, count(*)::BIGINT AS clients, sum(requests)::BIGINT AS requests,
+       arg_min(ip, (-requests, ip)) AS top_ip
+FROM rates WHERE requests > 100 GROUP BY log_date, log_time HAVING count(*) >= 2"""
+
+ATTACKER_URL_TARGETS_SQL = REQUESTS + f"""
+, top AS (SELECT ip FROM ip_scores ORDER BY score DESC, ip LIMIT 10),
+pairs AS (
+  SELECT ip, url, count(*)::BIGINT AS requests,
+         count(*) FILTER (WHERE {FLAGGED})::BIGINT AS injection
+  FROM requests WHERE ip IN (SELECT ip FROM top) GROUP BY ip, url
+)
+SELECT p.ip, p.url, p.requests, p.injection, coalesce(r.errors, 0)::BIGINT AS recovery
+FROM pairs p LEFT JOIN recoveries r USING (ip, url)
+WHERE p.injection > 0 OR r.errors > 0"""
+
+SITE_THREAT_SUMMARY_SQL = REQUESTS + f"""
+, sited AS (SELECT r.*, d.sitename FROM requests r JOIN log_deliveries d USING (delivery_id)),
+site_rates AS (SELECT sitename, ip, log_date, log_time, count(*) AS n FROM sited GROUP BY ALL)
+SELECT s.sitename, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS clients,
+       count(*) FILTER (WHERE {FLAGGED})::BIGINT AS flagged,
+       (SELECT count(*) FROM site_rates b WHERE b.sitename = s.sitename AND b.n > 100)::BIGINT AS burst_seconds,
+       count(*) FILTER (WHERE status = '500')::BIGINT AS errors
+FROM sited s GROUP BY s.sitename"""
+
+LATE_LINES_SQL = REQUESTS + r"""
+, timed AS (
+  SELECT r.line_id, r.delivery_id, r.ip, r.log_date, r.log_time, d.period_start,
+         CASE WHEN regexp_matches(r.log_date, '^[0-9]{4}-[0-9]{2}-[0-9]{2}$')
+               AND regexp_matches(r.log_time, '^[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+              THEN try_strptime(r.log_date || ' ' || r.log_time, '%Y-%m-%d %H:%M:%S') END AS ts
+  FROM requests r JOIN log_deliveries d USING (delivery_id)
+)
+SELECT line_id, delivery_id, ip, log_date, log_time,
+       date_diff('second', period_start, ts)::BIGINT AS offset_seconds
+FROM timed
+WHERE ts IS NOT NULL AND (ts < period_start OR ts >= period_start + INTERVAL 1 HOUR)"""
+
+REDELIVERED_FILES_SQL = """
+WITH files AS (
+  SELECT log_file, count(*)::BIGINT AS deliveries, min(delivery_id) AS first_delivery_id,
+         arg_min(delivered_at, delivery_id) AS first_delivered_at, max(delivered_at) AS last_delivered_at
+  FROM log_deliveries GROUP BY log_file HAVING count(*) >= 2
+)
+SELECT f.*, (SELECT count(*) FROM access_lines a JOIN log_deliveries d USING (delivery_id)
+             WHERE d.log_file = f.log_file AND d.delivery_id <> f.first_delivery_id)::BIGINT AS extra_lines
+FROM files f"""
+
+DELIVERY_LAG_BY_SITE_SQL = """
+WITH lags AS (
+  SELECT sitename, date_diff('second', period_start + INTERVAL 1 HOUR, delivered_at) AS lag
+  FROM log_deliveries
+), ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY sitename ORDER BY lag) AS k,
+         count(*) OVER (PARTITION BY sitename) AS n FROM lags
+)
+SELECT sitename, count(*)::BIGINT AS deliveries, max(lag)::BIGINT AS max_lag_seconds,
+       max(CASE WHEN k = (n + 1) // 2 THEN lag END)::BIGINT AS median_lag_seconds,
+       count(*) FILTER (WHERE lag > 3600)::BIGINT AS over_hour
+FROM ranked GROUP BY sitename"""
+
+REJECTED_LINE_SUMMARY_SQL = f"WITH {CLASSIFIED_LINES}\n" + """
+SELECT d.log_file, c.reason, count(*)::BIGINT AS lines, count(DISTINCT c.delivery_id)::BIGINT AS deliveries
+FROM classified c JOIN log_deliveries d USING (delivery_id)
+WHERE c.reason IS NOT NULL GROUP BY d.log_file, c.reason"""
+
+CURRENT_VERDICTS = """
+current AS (
+  SELECT ip, lower(trim(arg_max(verdict, (decided_at, verdict_id)))) AS verdict,
+         max(decided_at) AS decided_at, arg_max(analyst, (decided_at, verdict_id)) AS analyst,
+         arg_max(verdict_id, (decided_at, verdict_id)) AS verdict_id, count(*)::BIGINT AS reviews
+  FROM ip_verdicts GROUP BY ip
+)"""
+
+CURRENT_IP_VERDICTS_SQL = f"WITH {CURRENT_VERDICTS} SELECT * FROM current"
+
+VERDICT_HISTORY_SQL = """
+SELECT verdict_id, ip, lower(trim(verdict)) AS verdict, decided_at AS valid_from,
+       lead(decided_at) OVER w AS valid_to,
+       coalesce(lower(trim(verdict)) <> lag(lower(trim(verdict))) OVER w, false) AS changed
+FROM ip_verdicts WINDOW w AS (PARTITION BY ip ORDER BY decided_at, verdict_id)"""
+
+LABELED_IP_SCORES_SQL = REQUESTS + f", {CURRENT_VERDICTS}" + """
+SELECT c.ip, c.verdict, coalesce(s.injection, 0)::BIGINT AS injection,
+       coalesce(s.burst, 0)::BIGINT AS burst, coalesce(s.recovery, 0)::BIGINT AS recovery,
+       coalesce(s.score, 0)::BIGINT AS score
+FROM current c LEFT JOIN ip_scores s USING (ip)"""
+
+TRIAGE_QUEUE_SQL = REQUESTS + f", {CURRENT_VERDICTS}" + """
+SELECT row_number() OVER (ORDER BY s.score DESC, s.ip)::BIGINT AS rank, s.ip, s.score, c.verdict
+FROM ip_scores s LEFT JOIN current c USING (ip)
+WHERE c.verdict IS NULL OR c.verdict <> 'benign'"""
