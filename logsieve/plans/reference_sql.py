@@ -370,3 +370,165 @@ TRIAGE_QUEUE_SQL = REQUESTS + f", {CURRENT_VERDICTS}" + """
 SELECT row_number() OVER (ORDER BY s.score DESC, s.ip)::BIGINT AS rank, s.ip, s.score, c.verdict
 FROM ip_scores s LEFT JOIN current c USING (ip)
 WHERE c.verdict IS NULL OR c.verdict <> 'benign'"""
+
+FEED = f"""WITH records AS (
+  SELECT line_id, any_value(feed_file) AS feed_file, any_value(value) AS value
+  FROM request_lines GROUP BY line_id
+), split AS (
+  SELECT line_id, feed_file, value,
+         regexp_split_to_array(regexp_replace(value, {TRAILING_WS}, ''), {WS_RUN}) AS t
+  FROM records
+), classified AS (
+  SELECT *, CASE WHEN value IS NULL OR regexp_replace(value, {TRAILING_WS}, '') = '' THEN 'blank'
+                 WHEN len(t) <> 6 THEN 'fields' END AS reason
+  FROM split
+), requests AS (
+  SELECT line_id, feed_file, t[1] AS ip, t[2] AS log_date, t[3] AS log_time, t[4] AS url,
+         t[5] AS param, t[6] AS status
+  FROM classified WHERE reason IS NULL
+),
+flagged AS (SELECT * FROM requests WHERE {FLAGGED}),
+rates AS (SELECT ip, log_date, log_time, count(*)::BIGINT AS requests FROM requests GROUP BY ALL),
+ordered AS (
+  SELECT ip, url, status,
+         max(CASE WHEN status = '500' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY ip, url ORDER BY log_date, log_time, line_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS error_before
+  FROM requests
+),
+recoveries AS (
+  SELECT ip, url, sum(CASE WHEN status = '500' THEN 1 ELSE 0 END)::BIGINT AS errors
+  FROM ordered GROUP BY ip, url
+  HAVING max(CASE WHEN status = '200' AND error_before = 1 THEN 1 ELSE 0 END) = 1
+),
+ip_scores AS (
+  SELECT ip, sum(i)::BIGINT AS injection, sum(b)::BIGINT AS burst, sum(r)::BIGINT AS recovery,
+         (sum(i) + sum(b) + sum(r))::BIGINT AS score
+  FROM (SELECT ip, 1 AS i, 0 AS b, 0 AS r FROM flagged
+        UNION ALL SELECT ip, 0, 1, 0 FROM rates WHERE requests > 100
+        UNION ALL SELECT ip, 0, 0, errors FROM recoveries)
+  GROUP BY ip
+)
+"""
+
+LOAD_REQUEST_FEED_SQL = FEED + """
+SELECT line_id, feed_file, ip, log_date, log_time, url, param, status FROM requests"""
+
+VALIDATE_REQUEST_FEED_SQL = FEED + "SELECT line_id, value, reason FROM classified WHERE reason IS NOT NULL"
+
+DETECT_INJECTIONS_SQL = FEED + """
+SELECT ip, log_date, log_time, url, count(*)::BIGINT AS hits FROM flagged GROUP BY ALL"""
+
+COUNT_REQUEST_RATES_SQL = FEED + "SELECT * FROM rates"
+
+DETECT_ERROR_RECOVERY_SQL = FEED + "SELECT * FROM recoveries"
+
+FEED_THREAT_REPORT_SQL = FEED + """
+SELECT CAST(row_number() OVER (ORDER BY score DESC, ip) AS INTEGER) AS rank, ip, injection, burst,
+       recovery, score
+FROM ip_scores ORDER BY score DESC, ip LIMIT 10"""
+
+COMBINED_IP_SCORES_SQL = REQUESTS + f"""
+, feed_records AS (
+  SELECT line_id, any_value(value) AS value FROM request_lines GROUP BY line_id
+), feed_split AS (
+  SELECT line_id, regexp_split_to_array(regexp_replace(value, {TRAILING_WS}, ''), {WS_RUN}) AS t
+  FROM feed_records WHERE value IS NOT NULL AND regexp_replace(value, {TRAILING_WS}, '') <> ''
+), everything AS (
+  SELECT 0 AS source, line_id, ip, log_date, log_time, url, param, status FROM requests
+  UNION ALL
+  SELECT 1, line_id, t[1], t[2], t[3], t[4], t[5], t[6] FROM feed_split WHERE len(t) = 6
+), all_rates AS (
+  SELECT ip, log_date, log_time, count(*) AS n FROM everything GROUP BY ALL
+), all_ordered AS (
+  SELECT ip, url, status,
+         max(CASE WHEN status = '500' THEN 1 ELSE 0 END) OVER (
+           PARTITION BY ip, url ORDER BY log_date, log_time, source, line_id
+           ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS error_before
+  FROM everything
+), all_recoveries AS (
+  SELECT ip, url, sum(CASE WHEN status = '500' THEN 1 ELSE 0 END) AS errors
+  FROM all_ordered GROUP BY ip, url
+  HAVING max(CASE WHEN status = '200' AND error_before = 1 THEN 1 ELSE 0 END) = 1
+)
+SELECT ip, sum(i)::BIGINT AS injection, sum(b)::BIGINT AS burst, sum(r)::BIGINT AS recovery,
+       (sum(i) + sum(b) + sum(r))::BIGINT AS score
+FROM (SELECT ip, 1 AS i, 0 AS b, 0 AS r FROM everything WHERE {FLAGGED}
+      UNION ALL SELECT ip, 0, 1, 0 FROM all_rates WHERE n > 100
+      UNION ALL SELECT ip, 0, 0, errors FROM all_recoveries)
+GROUP BY ip"""
+
+FINDINGS = f"""WITH fsplit AS (
+  SELECT line_id, kind, run_name, value,
+         regexp_split_to_array(regexp_replace(value, {TRAILING_WS}, ''), {WS_RUN}) AS t
+  FROM finding_lines
+), fclassified AS (
+  SELECT *, CASE WHEN len(t) IS DISTINCT FROM
+                      (CASE kind WHEN 'detector' THEN 5 WHEN 'counter' THEN 4 WHEN 'state' THEN 3 END)
+                 THEN 'fields'
+                 WHEN NOT regexp_matches(t[-1], '^[0-9]+$') OR try_cast(t[-1] AS BIGINT) IS NULL
+                 THEN 'count' END AS reason
+  FROM fsplit
+), parsed AS (
+  SELECT line_id, kind, run_name, t[1] AS ip,
+         CASE WHEN kind IN ('detector', 'counter') THEN t[2] END AS log_date,
+         CASE WHEN kind IN ('detector', 'counter') THEN t[3] END AS log_time,
+         CASE kind WHEN 'detector' THEN t[4] WHEN 'state' THEN t[2] END AS url,
+         CAST(t[-1] AS BIGINT) AS count
+  FROM fclassified WHERE reason IS NULL
+), archive_ip AS (
+  SELECT ip, coalesce(sum(count) FILTER (WHERE kind = 'detector'), 0)::BIGINT AS injection,
+         count(*) FILTER (WHERE kind = 'counter')::BIGINT AS burst,
+         coalesce(sum(count) FILTER (WHERE kind = 'state'), 0)::BIGINT AS recovery
+  FROM parsed WHERE kind IN ('detector', 'state') OR (kind = 'counter' AND count > 100)
+  GROUP BY ip
+), archive_url AS (
+  SELECT url, coalesce(sum(count) FILTER (WHERE kind = 'detector'), 0)::BIGINT AS injection,
+         0::BIGINT AS burst,
+         coalesce(sum(count) FILTER (WHERE kind = 'state'), 0)::BIGINT AS recovery
+  FROM parsed WHERE kind IN ('detector', 'state') GROUP BY url
+)
+"""
+
+PARSE_FINDING_LINES_SQL = FINDINGS + "SELECT * FROM parsed"
+
+VALIDATE_FINDING_LINES_SQL = FINDINGS + "SELECT line_id, kind, value, reason FROM fclassified WHERE reason IS NOT NULL"
+
+BUILD_THREAT_REPORT_SQL = FINDINGS + f"""
+, ip_best AS (
+  SELECT *, injection + burst + recovery AS score,
+         row_number() OVER (PARTITION BY injection + burst + recovery ORDER BY ip) AS k FROM archive_ip
+), url_best AS (
+  SELECT *, injection + recovery AS score,
+         row_number() OVER (PARTITION BY injection + recovery ORDER BY url) AS k FROM archive_url
+)
+SELECT * FROM (
+  SELECT 'ip' AS list, CAST(row_number() OVER (ORDER BY score DESC) AS INTEGER) AS rank, ip AS key,
+         injection, burst, recovery, score::BIGINT AS score, NULL::BIGINT AS weight,
+         ip || '(' || score || ')' AS label
+  FROM ip_best WHERE k = 1 ORDER BY score DESC LIMIT 10)
+UNION ALL
+SELECT * FROM (
+  SELECT 'url', CAST(row_number() OVER (ORDER BY score DESC) AS INTEGER), url, injection, burst, recovery,
+         score::BIGINT, CAST({WEIGHT} AS BIGINT), url || '(' || score || ')'
+  FROM url_best WHERE k = 1 ORDER BY score DESC LIMIT 10)"""
+
+MERGE_FINDINGS_ARCHIVE_SQL = FINDINGS + ", " + REQUESTS[len("WITH "):] + """
+, fresh AS (
+  SELECT 'detector' AS kind, ip, log_date, log_time, url, count(*) AS count FROM flagged GROUP BY ALL
+  UNION ALL SELECT 'counter', ip, log_date, log_time, NULL, requests FROM rates
+  UNION ALL SELECT 'state', ip, NULL, NULL, url, errors FROM recoveries
+)
+SELECT kind, ip, log_date, log_time, url, sum(count)::BIGINT AS count
+FROM (SELECT kind, ip, log_date, log_time, url, count FROM parsed UNION ALL SELECT * FROM fresh)
+GROUP BY ALL"""
+
+UPSERT_IP_SCORES_SQL = FINDINGS + ", " + REQUESTS[len("WITH "):] + """
+SELECT ip, coalesce(a.injection + a.burst + a.recovery, 0)::BIGINT AS archive_score,
+       coalesce(s.score, 0)::BIGINT AS fresh_score,
+       (coalesce(a.injection + a.burst + a.recovery, 0) + coalesce(s.score, 0))::BIGINT AS total
+FROM archive_ip a FULL OUTER JOIN ip_scores s USING (ip)
+WHERE coalesce(a.injection + a.burst + a.recovery, 0) <> 0 OR coalesce(s.score, 0) <> 0"""
+
+NEW_SUSPECTS_SQL = FINDINGS + ", " + REQUESTS[len("WITH "):] + """
+SELECT * FROM ip_scores WHERE ip NOT IN (SELECT ip FROM parsed WHERE ip IS NOT NULL)"""
