@@ -532,3 +532,30 @@ WHERE coalesce(a.injection + a.burst + a.recovery, 0) <> 0 OR coalesce(s.score,
 
 NEW_SUSPECTS_SQL = FINDINGS + ", " + REQUESTS[len("WITH "):] + """
 SELECT * FROM ip_scores WHERE ip NOT IN (SELECT ip FROM parsed WHERE ip IS NOT NULL)"""
+
+THREAT_SCAN_SQL = TOP_IPS_SQL
+
+EXPORT_REQUESTS_TEXT_SQL = REQUESTS + """
+SELECT ip || ' ' || log_date || ' ' || log_time || chr(9) || url || ' ' || param || ' ' || status AS value
+FROM requests"""
+
+EXPORT_FINDINGS_TEXT_SQL = REQUESTS + """
+SELECT 'detector' AS kind, ip || ' ' || log_date || ' ' || log_time || ' ' || url || chr(9) || count(*) AS value
+FROM flagged GROUP BY ip, log_date, log_time, url
+UNION ALL
+SELECT 'counter', ip || ' ' || log_date || ' ' || log_time || chr(9) || requests FROM rates
+UNION ALL
+SELECT 'state', ip || ' ' || url || chr(9) || errors FROM recoveries"""
+
+INGEST_LOG_DELIVERIES_SQL = REQUESTS + """
+, firsts AS (SELECT log_file, min(delivery_id) AS delivery_id FROM log_deliveries GROUP BY log_file)
+SELECT r.line_id, r.delivery_id, d.log_file, d.sitename, a.line_no, r.ip, r.log_date, r.log_time,
+       r.url, r.param, r.status
+FROM requests r JOIN firsts f USING (delivery_id) JOIN log_deliveries d USING (delivery_id)
+JOIN access_lines a USING (line_id)"""
+
+BACKFILL_FINDINGS_BY_DATE_SQL = DAILY_IP_SCORES_SQL + """
+SELECT 'detector' AS kind, log_date, count(*)::BIGINT AS rows
+FROM (SELECT DISTINCT ip, log_date, log_time, url FROM flagged) GROUP BY log_date
+UNION ALL SELECT 'counter', log_date, count(*)::BIGINT FROM rates GROUP BY log_date
+UNION ALL SELECT 'state', log_date, count(*)::BIGINT FROM day_recoveries GROUP BY log_date"""
