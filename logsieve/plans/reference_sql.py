@@ -559,3 +559,14 @@ SELECT 'detector' AS kind, log_date, count(*)::BIGINT AS rows
 FROM (SELECT DISTINCT ip, log_date, log_time, url FROM flagged) GROUP BY log_date
 UNION ALL SELECT 'counter', log_date, count(*)::BIGINT FROM rates GROUP BY log_date
 UNION ALL SELECT 'state', log_date, count(*)::BIGINT FROM day_recoveries GROUP BY log_date"""
+
+# A stream's final result, after all input, equals its batch counterpart.
+STREAM_NORMALIZE_LINES_SQL = NORMALIZED_REQUESTS_SQL
+STREAM_INJECTION_ALERTS_SQL = INJECTION_REQUESTS_SQL
+STREAM_REQUEST_FEED_SQL = LOAD_REQUEST_FEED_SQL
+STREAM_REQUEST_RATES_SQL = REQUEST_RATES_SQL
+STREAM_BURST_ALERTS_SQL = BURST_SECONDS_SQL
+STREAM_ERROR_RECOVERY_SQL = ERROR_THEN_SUCCESS_SQL
+STREAM_IP_SCORES_SQL = IP_SCORES_SQL
+STREAM_URL_SCORES_SQL = URL_SCORES_SQL
+STREAM_TOP_IPS_SQL = TOP_IPS_SQL
