@@ -570,3 +570,23 @@ STREAM_ERROR_RECOVERY_SQL = ERROR_THEN_SUCCESS_SQL
 STREAM_IP_SCORES_SQL = IP_SCORES_SQL
 STREAM_URL_SCORES_SQL = URL_SCORES_SQL
 STREAM_TOP_IPS_SQL = TOP_IPS_SQL
+
+ATTACKER_CAMPAIGNS_SQL = REQUESTS + """
+, edges AS (SELECT DISTINCT ip, param FROM flagged),
+links AS (
+  SELECT DISTINCT a.ip AS src, b.ip AS dst FROM edges a JOIN edges b USING (param)
+),
+reach AS (
+  SELECT src, dst FROM links
+  UNION
+  SELECT r.src, l.dst FROM reach r JOIN links l ON r.dst = l.src
+),
+comp AS (SELECT src AS ip, min(dst) AS campaign FROM reach GROUP BY src)
+SELECT c.ip, c.campaign, count(*) OVER (PARTITION BY c.campaign)::BIGINT AS members,
+       (SELECT count(*) FROM edges e WHERE e.ip = c.ip)::BIGINT AS payloads
+FROM comp c"""
+
+APPROX_RATE_QUANTILES_EXACT_SQL = REQUESTS + """
+, ranked AS (SELECT requests, row_number() OVER (ORDER BY requests) AS k, count(*) OVER () AS n FROM rates)
+SELECT p.p, (SELECT requests FROM ranked WHERE k = CAST(ceil(p.p * n) AS BIGINT)) AS requests
+FROM (VALUES (0.5), (0.9), (0.99), (0.999)) p(p)"""
