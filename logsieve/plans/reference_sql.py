@@ -571,7 +571,7 @@ STREAM_IP_SCORES_SQL = IP_SCORES_SQL
 STREAM_URL_SCORES_SQL = URL_SCORES_SQL
 STREAM_TOP_IPS_SQL = TOP_IPS_SQL
 
-ATTACKER_CAMPAIGNS_SQL = REQUESTS + """
+ATTACKER_CAMPAIGNS_SQL = "WITH RECURSIVE " + REQUESTS[len("WITH "):] + """
 , edges AS (SELECT DISTINCT ip, param FROM flagged),
 links AS (
   SELECT DISTINCT a.ip AS src, b.ip AS dst FROM edges a JOIN edges b USING (param)
