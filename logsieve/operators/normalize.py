@@ -12,6 +12,12 @@ Parsing is one character trim and one regex split per line.  Whether a line
 is accepted is decided from its tokens alone: a line that is blank has a
 single empty token, one that starts with white space has an empty first
 token, and a directive's first token starts with '#'.
+
+Accepted and rejected lines are selected with a generator (`inline` of a
+zero-or-one-element array) rather than a filter.  A filter would be pushed
+below the projection that splits the line, and Catalyst would then inline
+the split into the filter once per reference, splitting every line four
+times; a generator keeps the split in one projection, evaluated once.
 """
 
 from __future__ import annotations
@@ -69,6 +75,11 @@ def _fields(tokens: Column) -> list[Column]:
     ]
 
 
+def _one_if(condition: Column, *fields: Column) -> Column:
+    """A generator yielding one row of `fields` when `condition` holds, else none."""
+    return F.inline(F.when(condition, F.array(F.struct(*fields))))
+
+
 def normalize_requests(lines: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """Accepted lines as requests: line_id, ip, log_date, log_time, url, param, status.
 
@@ -80,8 +91,7 @@ def normalize_requests(lines: DataFrame, keep: list[str] | None = None) -> DataF
     t = F.col("_tokens")
     return (
         lines.select("line_id", *keep, split_ws(F.col("value")).alias("_tokens"))
-        .where(accepted(t))
-        .select("line_id", *keep, *_fields(t))
+        .select("line_id", *keep, _one_if(accepted(t), *_fields(t)))
     )
 
 
@@ -101,10 +111,12 @@ def rejected_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     """Lines that `normalize_requests` drops: line_id, value, reason."""
     keep = keep or []
     t = F.col("_tokens")
+    rejected = ~F.coalesce(accepted(t), F.lit(False))
     return (
         lines.select("line_id", *keep, "value", split_ws(F.col("value")).alias("_tokens"))
-        .where(~F.coalesce(accepted(t), F.lit(False)) | F.col("value").isNull())
-        .select("line_id", *keep, "value", reject_reason(F.col("value"), t).alias("reason"))
+        .select("line_id", *keep,
+                _one_if(rejected, F.col("value").alias("value"),
+                        reject_reason(F.col("value"), t).alias("reason")))
     )
 
 

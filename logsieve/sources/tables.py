@@ -69,8 +69,23 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(tables_dir, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that yields fewer partitions than the session has cores.
+
+    Parquet splits no finer than a row group, so a small table can arrive in
+    a handful of partitions and leave most cores idle during the parse.  A
+    large table (more partitions than cores) is returned untouched, with no
+    shuffle added.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def access_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "access_lines")
+    """The raw lines, spread over the cores when the scan is small."""
+    return spread(read_table(spark, tables_dir, "access_lines"))
 
 
 def log_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,7 +93,8 @@ def log_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def request_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "request_lines")
+    """The feed records, spread over the cores when the scan is small."""
+    return spread(read_table(spark, tables_dir, "request_lines"))
 
 
 def finding_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
