@@ -40,13 +40,15 @@ def strip_trailing_ws(col: Column) -> Column:
     return F.rtrim(col, F.lit(WHITESPACE_CHARS))
 
 
-def split_ws(col: Column) -> Column:
+def split_ws(col: Column, max_tokens: int = -1) -> Column:
     """Trailing white space removed, then split on runs of white space.
 
     A leading white-space run yields an empty first token, as in Java's split;
-    callers reject such lines before reading fields.
+    callers reject such lines before reading fields.  With `max_tokens` > 0
+    the split stops after max_tokens - 1 separators and the last token holds
+    the rest of the line, so fields past those needed are never cut apart.
     """
-    return F.split(strip_trailing_ws(col), _WS_RUN)
+    return F.split(strip_trailing_ws(col), _WS_RUN, max_tokens)
 
 
 def starts_with_ws(col: Column) -> Column:

@@ -29,6 +29,9 @@ from logsieve.functions.text import split_ws, token
 
 REQUEST_COLUMNS = ["ip", "log_date", "log_time", "url", "param", "status"]
 MIN_TOKENS = 12
+# Tokens 0-11 are read; one more token takes the rest of the line, which is
+# enough to tell 12 or more tokens from fewer.
+SPLIT_LIMIT = MIN_TOKENS + 1
 
 BLANK = "blank"
 DIRECTIVE = "directive"
@@ -90,7 +93,7 @@ def normalize_requests(lines: DataFrame, keep: list[str] | None = None) -> DataF
     keep = keep or []
     t = F.col("_tokens")
     return (
-        lines.select("line_id", *keep, split_ws(F.col("value")).alias("_tokens"))
+        lines.select("line_id", *keep, split_ws(F.col("value"), SPLIT_LIMIT).alias("_tokens"))
         .select("line_id", *keep, _one_if(accepted(t), *_fields(t)))
     )
 
@@ -99,7 +102,7 @@ def classify_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     """Every line with its reject reason (null when accepted) and parsed columns."""
     keep = keep or []
     t = F.col("_tokens")
-    staged = lines.select("line_id", *keep, "value", split_ws(F.col("value")).alias("_tokens"))
+    staged = lines.select("line_id", *keep, "value", split_ws(F.col("value"), SPLIT_LIMIT).alias("_tokens"))
     return staged.select(
         "line_id", *keep, "value",
         reject_reason(F.col("value"), t).alias("reason"),
@@ -113,7 +116,7 @@ def rejected_lines(lines: DataFrame, keep: list[str] | None = None) -> DataFrame
     t = F.col("_tokens")
     rejected = ~F.coalesce(accepted(t), F.lit(False))
     return (
-        lines.select("line_id", *keep, "value", split_ws(F.col("value")).alias("_tokens"))
+        lines.select("line_id", *keep, "value", split_ws(F.col("value"), SPLIT_LIMIT).alias("_tokens"))
         .select("line_id", *keep,
                 _one_if(rejected, F.col("value").alias("value"),
                         reject_reason(F.col("value"), t).alias("reason")))
