@@ -29,10 +29,11 @@ def heavy_hitter_clients(requests: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts are partially aggregated per task before the shuffle, so each task
     holds at most one counter per client it saw; the total is a scalar
-    subquery, not a join.  At most 1/share clients can qualify.
+    subquery over the same per-client counts (Spark reuses their exchange),
+    not a join.  At most 1/share clients can qualify.
     """
     per_ip = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
-    total = requests.select(F.count(F.lit(1))).scalar()
+    total = per_ip.select(F.sum("requests")).scalar()
     return per_ip.where(F.col("requests") >= F.lit(share) * total).select(
         "ip", F.col("requests").cast("double").alias("requests_estimate"))
 

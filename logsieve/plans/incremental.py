@@ -94,7 +94,7 @@ def ingested(spark: SparkSession, store: str, outcome: str = ACCEPTED) -> DataFr
     committed = done.select(F.col("data").alias("batch")).distinct()
     parsed = (
         spark.read.schema(INGESTED_SCHEMA).parquet(join(store, "lines"))
-        .join(F.broadcast(committed), "batch", "left_semi")
+        .join(committed, "batch", "left_semi")
         .where(F.col("outcome") == outcome).drop("outcome", "batch")
     )
     if outcome == ACCEPTED:
@@ -192,14 +192,14 @@ def stored_findings(spark: SparkSession, store: str, kind: str) -> DataFrame | N
     """The currently stored rows of one kind, as selected by the manifest.
 
     The join on the partition columns (run, log_date) lets Spark prune
-    partitions of superseded runs at scan time.
+    partitions of superseded runs at scan time (dynamic partition pruning).
     """
     current = VersionedTable(spark, join(store, "_manifest")).current()
     data = read_optional_parquet(spark, join(store, kind), BACKFILL_SCHEMAS[kind])
     if current is None or data is None:
         return None
     pick = current.where(F.col("kind") == kind).select("run", "log_date")
-    return data.join(F.broadcast(pick), ["run", "log_date"], "left_semi")
+    return data.join(pick, ["run", "log_date"], "left_semi")
 
 
 def stored_counts(spark: SparkSession, store: str) -> DataFrame:

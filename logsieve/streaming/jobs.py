@@ -27,13 +27,19 @@ _S, _L = T.StringType(), T.LongType()
 
 
 def line_stream(spark: SparkSession, source: str, schema: T.StructType,
-                files_per_batch: int = 1) -> DataFrame:
-    """A file stream over `source` (a table file, a folder of files, or a glob)."""
-    return (
+                files_per_batch: int = 1, parse_partitions: int | None = None) -> DataFrame:
+    """A file stream over `source` (a table file, a folder of files, or a glob).
+
+    A micro-batch of few files arrives in as many partitions as they have
+    row groups; `parse_partitions` spreads each batch round-robin over that
+    many tasks before parsing.  Leave it unset when batches span many files.
+    """
+    stream = (
         spark.readStream.schema(schema)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(source)
     )
+    return stream.repartition(parse_partitions) if parse_partitions else stream
 
 
 def _source(tables_dir: str, name: str, source: str | None) -> str:
@@ -51,9 +57,9 @@ def _run(query_builder, checkpoint: str) -> None:
 
 
 def _requests_stream(spark: SparkSession, tables_dir: str, source: str | None,
-                     files_per_batch: int) -> DataFrame:
+                     files_per_batch: int, parse_partitions: int | None = None) -> DataFrame:
     lines = line_stream(spark, _source(tables_dir, "access_lines", source), tables.ACCESS_LINES,
-                        files_per_batch)
+                        files_per_batch, parse_partitions)
     return normalize.normalize_requests(lines)
 
 
@@ -137,11 +143,15 @@ def stream_burst_alerts(spark: SparkSession, tables_dir: str, output: str | None
     alerts = ChangelogTable(spark, join(output, "alerts"), detect.SECOND_KEY, RATE_SCHEMA)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        over = batch.where(F.col("requests") > F.lit(threshold))
-        if epoch_id not in alerts.committed_epochs():
-            new = over.join(alerts.current().select(*detect.SECOND_KEY), detect.SECOND_KEY, "left_anti")
-            alerts.write(new, epoch_id)
-        bursts.write(over, epoch_id)
+        # The batch feeds two writes; keep it so the stateful step runs once.
+        over = batch.where(F.col("requests") > F.lit(threshold)).persist()
+        try:
+            if epoch_id not in alerts.committed_epochs():
+                new = over.join(alerts.current().select(*detect.SECOND_KEY), detect.SECOND_KEY, "left_anti")
+                alerts.write(new, epoch_id)
+            bursts.write(over, epoch_id)
+        finally:
+            over.unpersist()
 
     rates = _rates_stream(spark, tables_dir, source, files_per_batch)
     _run(rates.writeStream.outputMode("update").foreachBatch(publish), join(output, "_checkpoint"))
@@ -154,21 +164,28 @@ STATS_SCHEMA = T.StructType(
                                       "first_error_seq", "last_success_seq")])
 
 
-def _stats_stream(spark, tables_dir, source, files_per_batch) -> DataFrame:
-    return detect.request_stats(_requests_stream(spark, tables_dir, source, files_per_batch))
+def _stats_stream(spark, tables_dir, source, files_per_batch, parse_partitions=None) -> DataFrame:
+    return detect.request_stats(
+        _requests_stream(spark, tables_dir, source, files_per_batch, parse_partitions))
 
 
 def _run_stats(spark: SparkSession, tables_dir: str, output: str, source: str | None,
-               files_per_batch: int, after_batch=None) -> ChangelogTable:
+               files_per_batch: int, after_batch=None,
+               parse_partitions: int | None = None) -> ChangelogTable:
     """Keep per-(ip, second, url) statistics current; `after_batch(table, batch, epoch)` publishes."""
     table = ChangelogTable(spark, join(output, "stats"), detect.STATS_KEY, STATS_SCHEMA)
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
-        table.write(batch, epoch_id)
-        if after_batch is not None:
-            after_batch(table, batch, epoch_id)
-
-    stats = _stats_stream(spark, tables_dir, source, files_per_batch)
+        # The batch feeds the changelog and the publisher; keep it so the stateful step runs once.
+        batch = batch.persist()
+        try:
+            table.write(batch, epoch_id)
+            if after_batch is not None:
+                after_batch(table, batch, epoch_id)
+        finally:
+            batch.unpersist()
+
+    stats = _stats_stream(spark, tables_dir, source, files_per_batch, parse_partitions)
     _run(stats.writeStream.outputMode("update").foreachBatch(publish), join(output, "_checkpoint"))
     return table
 
@@ -178,14 +195,16 @@ RECOVERY_SCHEMA = T.StructType([T.StructField("ip", _S), T.StructField("url", _S
 
 
 def stream_error_recovery(spark: SparkSession, tables_dir: str, output: str | None = None,
-                          source: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                          source: str | None = None, files_per_batch: int = 1,
+        parse_partitions: int | None = None) -> DataFrame:
     """Client-URL pairs where a 200 follows a 500 in log order, tracked as lines arrive.
 
     State is the per-second statistics (counts and first/last sequence of
     500s and 200s), so the order is log order, not arrival order.
     """
     output = output or run_folder(spark, "stream_error_recovery")
-    table = _run_stats(spark, tables_dir, output, source, files_per_batch)
+    table = _run_stats(spark, tables_dir, output, source, files_per_batch,
+                       parse_partitions=parse_partitions)
     return detect.error_then_success(table.current())
 
 
@@ -212,16 +231,19 @@ def _ip_score_publisher(scores: ChangelogTable, threshold: int, top: ChangelogTa
 
 def stream_ip_scores(spark: SparkSession, tables_dir: str, output: str | None = None,
                      source: str | None = None, files_per_batch: int = 1,
-                     threshold: int = detect.DEFAULT_BURST_THRESHOLD) -> DataFrame:
+                     threshold: int = detect.DEFAULT_BURST_THRESHOLD,
+        parse_partitions: int | None = None) -> DataFrame:
     """A score table keyed by ip, rescored for the clients each micro-batch touches."""
     output = output or run_folder(spark, "stream_ip_scores")
     scores = ChangelogTable(spark, join(output, "ip_scores"), ["ip"], IP_SCORE_SCHEMA)
-    _run_stats(spark, tables_dir, output, source, files_per_batch, _ip_score_publisher(scores, threshold))
+    _run_stats(spark, tables_dir, output, source, files_per_batch, _ip_score_publisher(scores, threshold),
+               parse_partitions)
     return scores.current()
 
 
 def stream_url_scores(spark: SparkSession, tables_dir: str, output: str | None = None,
-                      source: str | None = None, files_per_batch: int = 1) -> DataFrame:
+                      source: str | None = None, files_per_batch: int = 1,
+        parse_partitions: int | None = None) -> DataFrame:
     """A score table keyed by url, rescored for the URLs each micro-batch touches."""
     output = output or run_folder(spark, "stream_url_scores")
     scores = ChangelogTable(spark, join(output, "url_scores"), ["url"], URL_SCORE_SCHEMA)
@@ -233,7 +255,7 @@ def stream_url_scores(spark: SparkSession, tables_dir: str, output: str | None =
         current = stats.current().join(touched, "url", "left_semi")
         scores.write(score.url_scores(current), epoch_id)
 
-    _run_stats(spark, tables_dir, output, source, files_per_batch, after)
+    _run_stats(spark, tables_dir, output, source, files_per_batch, after, parse_partitions)
     return scores.current()
 
 
@@ -242,7 +264,8 @@ TOP_SCHEMA = T.StructType([T.StructField("rank", _L), T.StructField("ip", _S)] +
 
 
 def stream_top_ips(spark: SparkSession, tables_dir: str, output: str | None = None,
-                   source: str | None = None, files_per_batch: int = 1, n: int = 10) -> DataFrame:
+                   source: str | None = None, files_per_batch: int = 1, n: int = 10,
+        parse_partitions: int | None = None) -> DataFrame:
     """The top-n clients, republished after every micro-batch.
 
     The published list is keyed by rank; the latest batch's list is current.
@@ -251,7 +274,7 @@ def stream_top_ips(spark: SparkSession, tables_dir: str, output: str | None = No
     scores = ChangelogTable(spark, join(output, "ip_scores"), ["ip"], IP_SCORE_SCHEMA)
     top = ChangelogTable(spark, join(output, "top_ips"), ["rank"], TOP_SCHEMA)
     _run_stats(spark, tables_dir, output, source, files_per_batch,
-               _ip_score_publisher(scores, detect.DEFAULT_BURST_THRESHOLD, top, n))
+               _ip_score_publisher(scores, detect.DEFAULT_BURST_THRESHOLD, top, n), parse_partitions)
     latest = top.changes()
     if latest is None:
         return spark.createDataFrame([], TOP_SCHEMA).select(F.col("rank").cast("int"), *TOP_SCHEMA.fieldNames()[1:])
