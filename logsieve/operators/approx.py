@@ -28,11 +28,12 @@ def heavy_hitter_clients(requests: DataFrame, share: float = 0.01) -> DataFrame:
     """Clients sending at least `share` of all requests, with their request counts.
 
     Counts are partially aggregated per task before the shuffle, so each task
-    holds at most one counter per client it saw; the total is a scalar
-    subquery over the same per-client counts (Spark reuses their exchange),
-    not a join.  At most 1/share clients can qualify.
+    holds at most one counter per client it saw.  The per-client counts are
+    checkpointed, so the total (a scalar subquery, not a join) and the filter
+    read them instead of scanning the log twice.  At most 1/share clients
+    can qualify.
     """
-    per_ip = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("requests"))
+    per_ip = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("requests")).checkpoint()
     total = per_ip.select(F.sum("requests")).scalar()
     return per_ip.where(F.col("requests") >= F.lit(share) * total).select(
         "ip", F.col("requests").cast("double").alias("requests_estimate"))

@@ -152,12 +152,16 @@ def site_threat_summary(site_seconds: DataFrame, threshold: int = DEFAULT_BURST_
     )
 
 
-def recovery_pair_times(stats: DataFrame, requests: DataFrame) -> DataFrame:
+def recovery_pair_times(stats: DataFrame) -> DataFrame:
     """Per recovering pair: errors, first 500, first 200 after it, last request time.
 
-    The first recovery needs the 200s that follow the pair's first 500, so the
-    recovering pairs (one row each) are joined back to the 200 requests on
-    (ip, url); that join is many-to-one, and AQE splits a skewed pair.
+    Everything comes from the per-second statistics.  The first recovery is
+    the earliest second, at or after the first 500's second, holding a 200
+    that comes after that 500: in a later second any 200 does, in the same
+    second only one with a larger line id than the 500, which the second's
+    last 200 tells.  The pair state (one row per pair) is joined back to the
+    seconds with a 200 of the same pair; the pair state rides along the join
+    so it is computed once.
     """
     first_error = F.min(F.when(F.col("errors") > 0, F.struct(
         "log_date", "log_time", F.col("first_error_seq").alias("seq"))))
@@ -169,18 +173,23 @@ def recovery_pair_times(stats: DataFrame, requests: DataFrame) -> DataFrame:
         last_success.alias("last_success"),
         F.max(F.struct("log_date", "log_time")).alias("_last"),
     ).where(F.col("first_error") < F.col("last_success"))
-    successes = requests.where(F.col("status") == F.lit("200")).select(
-        "ip", "url", F.struct("log_date", "log_time", F.col("line_id").alias("seq")).alias("_pos"))
-    first_recovery = (
-        successes.join(state.select("ip", "url", "first_error"), ["ip", "url"])
-        .where(F.col("_pos") > F.col("first_error"))
-        .groupBy("ip", "url").agg(F.min("_pos").alias("_rec"))
-    )
+    seconds = stats.where(F.col("successes") > 0).select(
+        "ip", "url", F.struct("log_date", "log_time").alias("_second"), "last_success_seq")
+    fe = F.col("first_error")
+    error_second = F.struct(fe["log_date"].alias("log_date"), fe["log_time"].alias("log_time"))
+    after = (F.col("_second") > error_second) | (
+        (F.col("_second") == error_second) & (F.col("last_success_seq") > fe["seq"]))
     return (
-        state.join(first_recovery, ["ip", "url"])
+        seconds.join(state, ["ip", "url"]).where(after)
+        .groupBy("ip", "url").agg(
+            F.min("_second").alias("_rec"),
+            F.first("errors").alias("errors"),
+            F.first("first_error").alias("_fe"),
+            F.first("_last").alias("_last"),
+        )
         .select(
             "ip", "url", F.col("errors").cast("bigint").alias("errors"),
-            date_time(F.col("first_error.log_date"), F.col("first_error.log_time")).alias("first_error"),
+            date_time(F.col("_fe.log_date"), F.col("_fe.log_time")).alias("first_error"),
             date_time(F.col("_rec.log_date"), F.col("_rec.log_time")).alias("first_recovery"),
             date_time(F.col("_last.log_date"), F.col("_last.log_time")).alias("last_status_time"),
         )

@@ -160,8 +160,12 @@ def rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def recovery_pair_times(spark: SparkSession, tables_dir: str) -> DataFrame:
-    reqs = requests(spark, tables_dir)
-    return traffic.recovery_pair_times(detect.request_stats(reqs), reqs)
+    """First error and first recovery times of every recovering pair.
+
+    The statistics feed two sides of a join, so they are checkpointed (a
+    reduced table) rather than computed from the log twice.
+    """
+    return traffic.recovery_pair_times(stats(spark, tables_dir).checkpoint())
 
 
 def hourly_request_volume(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -201,7 +205,12 @@ def coordinated_bursts(spark: SparkSession, tables_dir: str,
 
 
 def attacker_url_targets(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    rolled = rollup(spark, tables_dir)
+    """Per-URL signals of the top-n clients.
+
+    The roll-up feeds both the ranking and the per-URL rows, so it is
+    checkpointed once instead of being computed from the log twice.
+    """
+    rolled = rollup(spark, tables_dir).checkpoint()
     top = rank.top_n(score.ip_scores_from_rollup(rolled), "ip", n)
     return traffic.attacker_url_targets(rolled, top)
 

@@ -5,7 +5,7 @@ batch, `files_per_batch` at a time), runs until the input available now is
 consumed, and returns its final result.  Run it again with the same `output`
 folder and it resumes from its checkpoint, taking only files it has not seen.
 
-No watermark is set anywhere: the contracts forbid dropping late lines, so
+No watermark is set anywhere: late lines must count however late they are, so
 aggregation state is kept for every key.  Spark keeps that state in its
 checkpointed state store, spilling to the RocksDB provider when configured.
 """
