@@ -70,6 +70,23 @@ def threat_scan(spark: SparkSession, tables_dir: str, output: str | None = None,
     return top.select("rank", "ip", "injection", "burst", "recovery", "score")
 
 
+def normalize_access_log(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Parse the raw log into the request table, in client and time order.
+
+    Writes under `output` (default: a new run folder): `lines`, the parsed
+    lines with rejected ones set aside with their reason in the
+    `outcome=rejected` partition, and `requests_text`, the requests as
+    'ip date time<TAB>url param status' lines in client and time order.
+    Existing folders are refused.  Returns the ordered request table.
+    """
+    output = output or run_folder(spark, "normalize_access_log")
+    write_parsed_lines(tables.access_lines(spark, tables_dir), join(output, "lines"))
+    requests = read_parsed(spark, join(output, "lines"), ACCEPTED).select(
+        "line_id", *normalize.REQUEST_COLUMNS)
+    textio.write_requests_text(requests, join(output, "requests_text"))
+    return normalize.client_timeline(requests)
+
+
 def export_requests_text(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Write the raw log's requests as detector-input text in client and time order."""
     path = join(output or run_folder(spark, "export_requests_text"), "requests")

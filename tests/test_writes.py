@@ -105,3 +105,17 @@ def test_merge_findings_is_idempotent(spark, scratch):
     once = _rows(findings.merge_findings_archive(spark, tables_dir, store=store, batch_id="b1"))
     twice = _rows(findings.merge_findings_archive(spark, tables_dir, store=store, batch_id="b1"))
     assert once == twice
+
+
+def test_normalize_access_log_sets_rejects_aside_and_writes_ordered_text(spark, scratch):
+    out = os.path.join(scratch, "normalized")
+    tables_dir = sf_dir("sf0.001")
+    ordered = pipeline.normalize_access_log(spark, tables_dir, output=out)
+    rejected = spark.read.parquet(os.path.join(out, "lines")).where(F.col("outcome") == "rejected")
+    assert _rows(rejected.select("line_id", "value", "reason")) == _rows(raw_log.rejected_lines(spark, tables_dir))
+    text = textio.read_requests_text(spark, os.path.join(out, "requests_text"))
+    assert text.count() == ordered.count()
+    keys = [(r.ip, r.log_date, r.log_time) for r in ordered.collect()]
+    assert [tuple(x.encode() for x in k) for k in keys] == sorted(tuple(x.encode() for x in k) for k in keys)
+    with pytest.raises(AnalysisException):
+        pipeline.normalize_access_log(spark, tables_dir, output=out)
