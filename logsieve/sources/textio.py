@@ -44,8 +44,14 @@ def write_findings_text(findings: DataFrame, path: str, kind: str) -> None:
     findings.select(finding_line(kind).alias("value")).write.mode("errorifexists").text(path)
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Text lines with an input-order column `line_id` (file, block, position)."""
+def read_log(spark: SparkSession, path: str) -> DataFrame:
+    """Raw log text (a file or a folder of files) as lines with an input-order `line_id`.
+
+    `line_id` is (file path, split start, position within the split), taken
+    on the scan itself, so it orders lines as delivered whatever the number of
+    splits.  Its values depend on how the files are split: order by it, do
+    not store it as an identifier.
+    """
     lines = spark.read.text(path)
     seq = F.struct(
         F.col("_metadata.file_path").alias("file"),
@@ -57,12 +63,12 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def read_requests_text(spark: SparkSession, path: str) -> DataFrame:
     """Read a request text folder back: line_id (input order) and the six fields."""
-    parsed = parse_request_records(read_lines(spark, path))
+    parsed = parse_request_records(read_log(spark, path))
     return parsed.where(F.col("reason").isNull()).select("line_id", *REQUEST_FIELDS)
 
 
 def read_findings_text(spark: SparkSession, path: str, kind: str) -> DataFrame:
     """Read one finding text folder back into its typed layout; malformed lines are left out."""
     keys, count = FINDING_LAYOUTS[kind]
-    parsed = parse_finding_records(read_lines(spark, path), F.lit(kind))
+    parsed = parse_finding_records(read_log(spark, path), F.lit(kind))
     return parsed.where(F.col("reason").isNull()).select(*keys, F.col("count").alias(count))

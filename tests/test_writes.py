@@ -119,3 +119,16 @@ def test_normalize_access_log_sets_rejects_aside_and_writes_ordered_text(spark,
     assert [tuple(x.encode() for x in k) for k in keys] == sorted(tuple(x.encode() for x in k) for k in keys)
     with pytest.raises(AnalysisException):
         pipeline.normalize_access_log(spark, tables_dir, output=out)
+
+
+def test_pipeline_through_text_files_equals_table_pipeline(spark, scratch):
+    """Raw lines written as text and read back score the same as the stored table."""
+    from logsieve.operators import score
+
+    tables_dir = sf_dir("sf0.01")
+    path = os.path.join(scratch, "raw")
+    lines = tables.access_lines(spark, tables_dir).where(F.col("value").isNotNull())
+    lines.orderBy("line_id").select("value").write.text(path)
+    from_text = normalize.normalize_requests(textio.read_log(spark, path))
+    scores = score.ip_scores(detect.request_stats(from_text))
+    assert _rows(scores) == _rows(raw_log.ip_scores(spark, tables_dir))
