@@ -66,7 +66,8 @@ def burst_seconds(rates: DataFrame, threshold: int = DEFAULT_BURST_THRESHOLD) ->
     return rates.where(F.col("requests") > F.lit(threshold))
 
 
-def _position(order: list[str], seq: str) -> Column:
+def order_position(order: list[str], seq: str) -> Column:
+    """A request's place in log order: the `order` columns, then the sequence, as one struct."""
     return F.struct(*[F.col(c) for c in order], F.col(seq).alias("seq"))
 
 
@@ -83,8 +84,8 @@ def recovery_state(
     state per pair is constant-size whatever the number of requests.
     """
     order = list(order)
-    first_error = F.min(F.when(F.col("errors") > 0, _position(order, "first_error_seq")))
-    last_success = F.max(F.when(F.col("successes") > 0, _position(order, "last_success_seq")))
+    first_error = F.min(F.when(F.col("errors") > 0, order_position(order, "first_error_seq")))
+    last_success = F.max(F.when(F.col("successes") > 0, order_position(order, "last_success_seq")))
     return stats.groupBy(*by).agg(
         F.sum("errors").alias("errors"),
         first_error.alias("first_error"),

@@ -15,16 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.operators.detect import DEFAULT_BURST_THRESHOLD, burst_seconds
+from logsieve.operators.detect import DEFAULT_BURST_THRESHOLD, burst_seconds, order_position
 
 SECOND = "second"
 PAIR = "pair"
 
 
-def _position(order: list[str], seq: str) -> Column:
-    return F.struct(*[F.col(c) for c in order], F.col(seq).alias("seq"))
-
-
 def signal_rollup(
     stats: DataFrame,
     scope: tuple[str, ...] = (),
@@ -41,8 +37,8 @@ def signal_rollup(
     scope, order = list(scope), list(order)
     second_cols = [c for c in ["log_date", "log_time"] if c not in scope]
     cols = [*scope, "ip", *second_cols, "url"]
-    first_error = F.min(F.when(F.col("errors") > 0, _position(order, "first_error_seq")))
-    last_success = F.max(F.when(F.col("successes") > 0, _position(order, "last_success_seq")))
+    first_error = F.min(F.when(F.col("errors") > 0, order_position(order, "first_error_seq")))
+    last_success = F.max(F.when(F.col("successes") > 0, order_position(order, "last_success_seq")))
     rolled = stats.groupingSets(
         [[*scope, "ip", *second_cols], [*scope, "ip", "url"]], *cols
     ).agg(

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from logsieve.operators import deliveries, detect, normalize, score
-from logsieve.plans.pipeline import ACCEPTED, REJECTED, write_parsed_lines
+from logsieve.plans.pipeline import ACCEPTED, write_parsed_lines
 from logsieve.session import join, run_folder
 from logsieve.sources import tables
 from logsieve.sources.store import VersionedTable, read_optional_parquet

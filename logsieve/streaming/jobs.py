@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from logsieve.functions.text import injection_flag
 from logsieve.operators import detect, feed, normalize, rank, score
 from logsieve.operators.feed import REQUEST_FIELDS
 from logsieve.session import join, run_folder
