@@ -71,3 +71,21 @@ def test_burst_alerts_emit_each_key_once(spark, pieces, scratch):
                                 threshold=1)
     alerts = spark.read.parquet(os.path.join(output, "alerts", "changes"))
     assert alerts.count() == alerts.select("ip", "log_date", "log_time").distinct().count()
+
+
+def test_changelog_compaction_and_replays(spark, scratch):
+    from pyspark.sql import types as T
+
+    from logsieve.streaming.sinks import ChangelogTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("v", T.LongType())])
+    table = ChangelogTable(spark, os.path.join(scratch, "t"), ["k"], schema, compact_every=2)
+    expected = {}
+    for epoch in range(7):
+        rows = [(f"k{epoch % 3}", epoch), (f"n{epoch}", 100 + epoch)]
+        assert table.write(spark.createDataFrame(rows, schema), epoch)
+        expected.update(dict(rows))
+        # A replayed epoch is recognized and adds nothing.
+        assert not table.write(spark.createDataFrame([("k0", -1)], schema), epoch)
+        assert {r.k: r.v for r in table.current().collect()} == expected
+    assert os.path.isdir(os.path.join(scratch, "t", "snapshots"))
