@@ -346,9 +346,9 @@ WHERE c.reason IS NOT NULL GROUP BY d.log_file, c.reason"""
 
 CURRENT_VERDICTS = """
 current AS (
-  SELECT ip, lower(trim(arg_max(verdict, (decided_at, verdict_id)))) AS verdict,
-         max(decided_at) AS decided_at, arg_max(analyst, (decided_at, verdict_id)) AS analyst,
-         arg_max(verdict_id, (decided_at, verdict_id)) AS verdict_id, count(*)::BIGINT AS reviews
+  SELECT ip, lower(trim(arg_max_null(verdict, (decided_at, verdict_id)))) AS verdict,
+         max(decided_at) AS decided_at, arg_max_null(analyst, (decided_at, verdict_id)) AS analyst,
+         arg_max_null(verdict_id, (decided_at, verdict_id)) AS verdict_id, count(*)::BIGINT AS reviews
   FROM ip_verdicts GROUP BY ip
 )"""
 
