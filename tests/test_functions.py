@@ -73,3 +73,17 @@ def test_ipv4_network(spark):
              ("2001:db8::1", "2001:db8::1"), ("10.0.3", "10.0.3"), ("a.b.c.d", "a.b.c.d")]
     df = spark.createDataFrame(cases, "ip string, expected string")
     assert all(r.n == r.expected for r in df.select("expected", ipv4_network(F.col("ip")).alias("n")).collect())
+
+
+def test_request_timestamp_validity(spark):
+    from datetime import datetime
+
+    from logsieve.operators.deliveries import request_timestamp
+
+    cases = [("2024-03-04", "10:11:12", datetime(2024, 3, 4, 10, 11, 12)),
+             ("2024-02-30", "10:11:12", None), ("2024-03-04", "24:00:00", None),
+             ("2024-03-04", "23:59:60", None), ("2024-3-4", "10:11:12", None),
+             ("2024-03-04", "10:11", None), ("2024-02-29", "00:00:00", datetime(2024, 2, 29))]
+    df = spark.createDataFrame([(d, t) for d, t, _ in cases], "d string, t string")
+    got = [r.ts for r in df.select(request_timestamp(F.col("d"), F.col("t")).alias("ts")).collect()]
+    assert got == [want for _, _, want in cases]
