@@ -172,7 +172,8 @@ def _run_stats(spark: SparkSession, tables_dir: str, output: str, source: str |
                files_per_batch: int, after_batch=None,
                parse_partitions: int | None = None) -> ChangelogTable:
     """Keep per-(ip, second, url) statistics current; `after_batch(table, batch, epoch)` publishes."""
-    table = ChangelogTable(spark, join(output, "stats"), detect.STATS_KEY, STATS_SCHEMA)
+    table = ChangelogTable(spark, join(output, "stats"), detect.STATS_KEY, STATS_SCHEMA,
+                           bucket_by=["ip"])
 
     def publish(batch: DataFrame, epoch_id: int) -> None:
         # The batch feeds the changelog and the publisher; keep it so the stateful step runs once.
@@ -219,7 +220,8 @@ def _ip_score_publisher(scores: ChangelogTable, threshold: int, top: ChangelogTa
         if epoch_id in scores.committed_epochs():
             return
         touched = batch.select("ip").distinct()
-        current = stats.current().join(touched, "ip", "left_semi")
+        # Only the buckets of the clients this batch touched are read.
+        current = stats.current(stats.buckets_of(touched)).join(touched, "ip", "left_semi")
         scores.write(score.ip_scores(current, threshold), epoch_id)
         if top is not None:
             best = rank.top_n(scores.current(), "ip", n).select(

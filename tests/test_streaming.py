@@ -89,3 +89,21 @@ def test_changelog_compaction_and_replays(spark, scratch):
         assert not table.write(spark.createDataFrame([("k0", -1)], schema), epoch)
         assert {r.k: r.v for r in table.current().collect()} == expected
     assert os.path.isdir(os.path.join(scratch, "t", "snapshots"))
+
+
+def test_changelog_bucket_reads(spark, scratch):
+    from pyspark.sql import types as T
+
+    from logsieve.streaming.sinks import ChangelogTable
+
+    schema = T.StructType([T.StructField("ip", T.StringType()), T.StructField("n", T.LongType())])
+    table = ChangelogTable(spark, os.path.join(scratch, "b"), ["ip"], schema, compact_every=3,
+                           bucket_by=["ip"], buckets=8)
+    for epoch in range(5):
+        table.write(spark.createDataFrame([(f"10.0.0.{i}", epoch) for i in range(20)], schema), epoch)
+    everything = {r.ip: r.n for r in table.current().collect()}
+    assert everything == {f"10.0.0.{i}": 4 for i in range(20)}
+    wanted = spark.createDataFrame([("10.0.0.3", 0), ("10.0.0.7", 0)], schema)
+    some = {r.ip: r.n for r in table.current(table.buckets_of(wanted)).collect()}
+    assert {"10.0.0.3", "10.0.0.7"} <= set(some) and len(some) < 20 + 1
+    assert all(some[ip] == 4 for ip in some)
