@@ -16,7 +16,12 @@ from pyspark.sql import SparkSession
 
 def work_root(spark: SparkSession) -> str:
     """The session's shared checkpoint folder."""
-    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if not root:
+        try:
+            root = spark.sparkContext.getCheckpointDir()
+        except Exception:
+            root = None
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at shared storage the executors can reach")

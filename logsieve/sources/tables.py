@@ -77,8 +77,13 @@ def spread(df: DataFrame) -> DataFrame:
     large table (more partitions than cores) is returned untouched, with no
     shuffle added.
     """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
+    try:
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        partitions = df.rdd.getNumPartitions()
+    except Exception:
+        # Sessions without RDD access (Spark Connect) read the scan as it comes.
+        return df
+    if partitions < cores:
         return df.repartition(cores)
     return df
 
