@@ -61,14 +61,30 @@ def read_log(spark: SparkSession, path: str) -> DataFrame:
     return lines.select(seq.alias("line_id"), "value")
 
 
-def read_requests_text(spark: SparkSession, path: str) -> DataFrame:
-    """Read a request text folder back: line_id (input order) and the six fields."""
+def _refuse_malformed(parsed: DataFrame, path: str) -> None:
+    bad = parsed.where(F.col("reason").isNotNull()).select("value", "reason").first()
+    if bad is not None:
+        raise ValueError(f"malformed line in {path} ({bad.reason}): {bad.value!r}")
+
+
+def read_requests_text(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Read a request text folder back: line_id (input order) and the six fields.
+
+    Malformed lines are left out, or with `strict` make the read fail.
+    """
     parsed = parse_request_records(read_log(spark, path))
+    if strict:
+        _refuse_malformed(parsed, path)
     return parsed.where(F.col("reason").isNull()).select("line_id", *REQUEST_FIELDS)
 
 
-def read_findings_text(spark: SparkSession, path: str, kind: str) -> DataFrame:
-    """Read one finding text folder back into its typed layout; malformed lines are left out."""
+def read_findings_text(spark: SparkSession, path: str, kind: str, strict: bool = False) -> DataFrame:
+    """Read one finding text folder back into its typed layout.
+
+    Malformed lines are left out, or with `strict` make the read fail.
+    """
     keys, count = FINDING_LAYOUTS[kind]
     parsed = parse_finding_records(read_log(spark, path), F.lit(kind))
+    if strict:
+        _refuse_malformed(parsed, path)
     return parsed.where(F.col("reason").isNull()).select(*keys, F.col("count").alias(count))

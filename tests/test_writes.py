@@ -132,3 +132,15 @@ def test_pipeline_through_text_files_equals_table_pipeline(spark, scratch):
     from_text = normalize.normalize_requests(textio.read_log(spark, path))
     scores = score.ip_scores(detect.request_stats(from_text))
     assert _rows(scores) == _rows(raw_log.ip_scores(spark, tables_dir))
+
+
+def test_strict_readers_refuse_malformed_text(spark, scratch):
+    path = os.path.join(scratch, "bad")
+    # Made-up finding lines: one valid, one with a count that is not a number.
+    spark.createDataFrame([("10.0.0.1 /a\t3",), ("10.0.0.2 /b\tn/a",)], "value string") \
+        .coalesce(1).write.text(path)
+    assert textio.read_findings_text(spark, path, "state").count() == 1
+    with pytest.raises(ValueError):
+        textio.read_findings_text(spark, path, "state", strict=True)
+    with pytest.raises(ValueError):
+        textio.read_requests_text(spark, path, strict=True)
