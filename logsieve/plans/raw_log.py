@@ -24,8 +24,8 @@ def stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.request_stats(requests(spark, tables_dir))
 
 
-def normalize_access_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The normalized request table in client and time order."""
+def ordered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The normalized request table in client and time order, without writing anything."""
     return normalize.client_timeline(requests(spark, tables_dir))
 
 
