@@ -103,7 +103,7 @@ def ingested(spark: SparkSession, store: str, outcome: str = ACCEPTED) -> DataFr
 
 
 def ingest_log_deliveries(spark: SparkSession, tables_dir: str, store: str | None = None,
-                          batch_size: int = 4, max_batches: int | None = None) -> DataFrame:
+                          batch_size: int = 32, max_batches: int | None = None) -> DataFrame:
     """Load delivered log files in delivery_id order, once per log file, resumably.
 
     Runs batches until no delivery is pending (or `max_batches` ran) and
