@@ -60,15 +60,18 @@ def sample_by_status(requests: DataFrame, fraction: float = 0.01, seed: int = 17
     """Each request kept with probability `fraction`, plus one per status if none was.
 
     The draw hashes line_id with the seed, so it does not depend on how the
-    data is partitioned.  Each status's smallest draw is its stand-in; it is
-    kept whether or not it was drawn, which only matters for a status whose
-    requests all missed.
+    data is partitioned.  Each status's stand-in is its request with the
+    smallest draw, found by a min over (draw, row) per status: constant state
+    per status, combined map-side.  A stand-in that was not drawn means its
+    status has no drawn request, so it is added; no join back to the requests
+    is needed.
     """
+    cols = requests.columns
     drawn = requests.withColumn("_u", uniform(F.col("line_id"), seed))
-    stand_ins = drawn.groupBy("status").agg(F.min(F.struct("_u", "line_id")).alias("_m")).select(
-        F.col("_m.line_id").alias("line_id"), F.lit(True).alias("_stand_in"))
-    return (
-        drawn.join(stand_ins, "line_id", "left")
-        .where((F.col("_u") < F.lit(fraction)) | F.col("_stand_in").isNotNull())
-        .drop("_u", "_stand_in")
+    sampled = drawn.where(F.col("_u") < F.lit(fraction)).select(*cols)
+    stand_ins = (
+        drawn.groupBy("status").agg(F.min(F.struct("_u", *[c for c in cols if c != "status"])).alias("_m"))
+        .where(F.col("_m._u") >= F.lit(fraction))
+        .select(*[F.col("status") if c == "status" else F.col(f"_m.{c}").alias(c) for c in cols])
     )
+    return sampled.unionByName(stand_ins)

@@ -81,3 +81,16 @@ def test_signal_weights_and_anomalies(spark):
     anomalies = insights.client_anomaly_scores(spark, tables_dir)
     assert anomalies.where(F.col("anomaly_score").isNull()).count() == 0
     assert anomalies.count() == raw_log.client_profiles(spark, tables_dir).count()
+
+
+def test_sample_keeps_a_stand_in_for_rare_statuses(spark):
+    from logsieve.operators import approx
+
+    rows = [(i, "10.0.0.1", "2024-01-01", "10:00:00", "/", "-", "200") for i in range(1, 3001)]
+    rows.append((5000, "10.0.0.2", "2024-01-01", "10:00:01", "/x", "-", "418"))
+    df = spark.createDataFrame(rows, "line_id bigint, ip string, log_date string, log_time string, "
+                                     "url string, param string, status string")
+    sample = approx.sample_by_status(df, 0.01, seed=5).collect()
+    assert [r.line_id for r in sample if r.status == "418"] == [5000]
+    assert 1 <= sum(r.status == "200" for r in sample) <= 30 + 4 * 30 ** 0.5 + 1
+    assert len({r.line_id for r in sample}) == len(sample)
