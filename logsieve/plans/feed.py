@@ -92,14 +92,12 @@ def combined_ip_scores(spark: SparkSession, tables_dir: str,
                        threshold: int = detect.DEFAULT_BURST_THRESHOLD) -> DataFrame:
     """Client scores over raw-log requests and feed records together.
 
-    Within a client-URL pair, requests order by date, time, source (raw log
-    first) and line_id, carried as one struct sequence.
+    Each source is reduced to per-second statistics on its own (hash
+    aggregates over plain line ids) and tagged with its source; the roll-up
+    then orders a pair's requests by date, time, source (raw log first) and
+    line id, and adds both sources' counts per client-second.
     """
-    def seq(source: int):
-        return F.struct(F.lit(source).alias("source"), F.col("line_id").alias("line_id"))
-
-    cols = [F.col(c) for c in REQUEST_FIELDS]
-    raw = raw_log.requests(spark, tables_dir).select(seq(0).alias("seq"), *cols)
-    fed = feed_requests(spark, tables_dir).select(seq(1).alias("seq"), *cols)
-    stats = detect.request_stats(raw.unionByName(fed), seq="seq")
-    return score.ip_scores(stats, threshold)
+    raw = detect.request_stats(raw_log.requests(spark, tables_dir)).withColumn("source", F.lit(0))
+    fed = detect.request_stats(feed_requests(spark, tables_dir)).withColumn("source", F.lit(1))
+    rollup = score.signal_rollup(raw.unionByName(fed), order=("log_date", "log_time", "source"))
+    return score.ip_scores_from_rollup(rollup, threshold)
