@@ -145,7 +145,7 @@ def stream_burst_alerts(spark: SparkSession, tables_dir: str, output: str | None
         # The batch feeds two writes; keep it so the stateful step runs once.
         over = batch.where(F.col("requests") > F.lit(threshold)).persist()
         try:
-            if epoch_id not in alerts.committed_epochs():
+            if not alerts.is_committed(epoch_id):
                 new = over.join(alerts.current().select(*detect.SECOND_KEY), detect.SECOND_KEY, "left_anti")
                 alerts.write(new, epoch_id)
             bursts.write(over, epoch_id)
@@ -217,7 +217,7 @@ URL_SCORE_SCHEMA = T.StructType([T.StructField("url", _S)] + [
 def _ip_score_publisher(scores: ChangelogTable, threshold: int, top: ChangelogTable | None = None,
                         n: int = 10):
     def after(stats: ChangelogTable, batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id in scores.committed_epochs():
+        if scores.is_committed(epoch_id):
             return
         touched = batch.select("ip").distinct()
         # Only the buckets of the clients this batch touched are read.
@@ -250,7 +250,7 @@ def stream_url_scores(spark: SparkSession, tables_dir: str, output: str | None =
     scores = ChangelogTable(spark, join(output, "url_scores"), ["url"], URL_SCORE_SCHEMA)
 
     def after(stats: ChangelogTable, batch: DataFrame, epoch_id: int) -> None:
-        if epoch_id in scores.committed_epochs():
+        if scores.is_committed(epoch_id):
             return
         touched = batch.select("url").distinct()
         current = stats.current().join(touched, "url", "left_semi")
