@@ -6,13 +6,14 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from logsieve.functions.text import display_weight
 from logsieve.operators import detect, findings, rank
 from logsieve.plans import raw_log
 from logsieve.session import join, run_folder
 from logsieve.sources import tables
-from logsieve.sources.store import VersionedTable
+from logsieve.sources.store import AdditiveTable
 
 log = logging.getLogger(__name__)
 
@@ -85,21 +86,31 @@ def fresh_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
         detect.injection_counts(stats), detect.request_rates(stats), detect.error_then_success(stats))
 
 
+SEED = "seed:finding_lines"
+FINDING_ROW_SCHEMA = T.StructType(
+    [T.StructField(c, T.StringType()) for c in findings.FINDING_KEY] + [T.StructField("count", T.LongType())])
+SCORE_ROW_SCHEMA = T.StructType([T.StructField("ip", T.StringType()),
+                                 T.StructField("archive_score", T.LongType()),
+                                 T.StructField("fresh_score", T.LongType())])
+
+
 def merge_findings_archive(spark: SparkSession, tables_dir: str, store: str | None = None,
                            batch_id: str = "access_lines") -> DataFrame:
     """Upsert the raw log's findings into a findings archive store by kind and key.
 
-    The first run seeds the store from the valid archived lines.  A batch id
-    already merged is not merged again.
+    The store adds counts per (kind, ip, log_date, log_time, url).  The first
+    run seeds it from the valid archived lines; each merge appends only the
+    fresh findings, and a batch id already merged is not merged again.
     """
-    table = VersionedTable(spark, store or run_folder(spark, "findings_archive"))
-    if not table.commits():
-        archive = parse_finding_lines(spark, tables_dir)
-        table.commit(findings.merge_findings(archive, archive.limit(0)), "archive")
-    if batch_id not in table.batches():
-        table.commit(findings.merge_findings(table.current(), fresh_findings(spark, tables_dir)), batch_id)
-    else:
+    table = AdditiveTable(spark, store or run_folder(spark, "findings_archive"),
+                          findings.FINDING_KEY, ["count"], FINDING_ROW_SCHEMA)
+    merged = table.batches()
+    if SEED not in merged:
+        table.append(parse_finding_lines(spark, tables_dir), SEED)
+    if batch_id in merged:
         log.info("batch %s is already in the findings archive", batch_id)
+    else:
+        table.append(fresh_findings(spark, tables_dir), batch_id)
     return table.current()
 
 
@@ -107,25 +118,23 @@ def upsert_ip_scores(spark: SparkSession, tables_dir: str, store: str | None = N
                      batch_id: str = "access_lines") -> DataFrame:
     """Merge the raw log's client scores into the archived score table, adding by ip.
 
-    The first run seeds the table from the archived findings; each merge is
-    recorded, so rerunning with the same batch id adds nothing.
+    The first run seeds the table from the archived findings; each merge
+    appends the fresh scores and is recorded, so rerunning with the same
+    batch id adds nothing.
     """
-    table = VersionedTable(spark, store or run_folder(spark, "ip_score_table"))
-    if not table.commits():
+    table = AdditiveTable(spark, store or run_folder(spark, "ip_score_table"), ["ip"],
+                          ["archive_score", "fresh_score"], SCORE_ROW_SCHEMA)
+    merged = table.batches()
+    if SEED not in merged:
         archive = findings.archive_ip_scores(parse_finding_lines(spark, tables_dir))
-        table.commit(archive.select("ip", F.col("score").alias("archive_score"),
-                                    F.lit(0).cast("bigint").alias("fresh_score")), "archive")
-    if batch_id not in table.batches():
-        fresh = raw_log.ip_scores(spark, tables_dir).select("ip", F.col("score").alias("_fresh"))
-        merged = table.current().join(fresh, "ip", "full_outer").select(
-            "ip",
-            F.coalesce(F.col("archive_score"), F.lit(0)).cast("bigint").alias("archive_score"),
-            (F.coalesce(F.col("fresh_score"), F.lit(0)) + F.coalesce(F.col("_fresh"), F.lit(0)))
-            .cast("bigint").alias("fresh_score"),
-        )
-        table.commit(merged, batch_id)
-    else:
+        table.append(archive.select("ip", F.col("score").alias("archive_score"),
+                                    F.lit(0).cast("bigint").alias("fresh_score")), SEED)
+    if batch_id in merged:
         log.info("batch %s is already in the score table", batch_id)
+    else:
+        fresh = raw_log.ip_scores(spark, tables_dir).select(
+            "ip", F.lit(0).cast("bigint").alias("archive_score"), F.col("score").alias("fresh_score"))
+        table.append(fresh, batch_id)
     current = table.current()
     return current.where((F.col("archive_score") != 0) | (F.col("fresh_score") != 0)).select(
         "ip", "archive_score", "fresh_score",

@@ -144,3 +144,20 @@ def test_strict_readers_refuse_malformed_text(spark, scratch):
         textio.read_findings_text(spark, path, "state", strict=True)
     with pytest.raises(ValueError):
         textio.read_requests_text(spark, path, strict=True)
+
+
+def test_additive_table_compacts_and_skips_repeats(spark, scratch):
+    from pyspark.sql import types as T
+
+    from logsieve.sources.store import AdditiveTable
+
+    schema = T.StructType([T.StructField("k", T.StringType()), T.StructField("n", T.LongType())])
+    table = AdditiveTable(spark, os.path.join(scratch, "add"), ["k"], ["n"], schema, compact_every=2)
+    expected = {}
+    for b in range(5):
+        rows = [("a", 1), (f"x{b}", b), (None, 10)]
+        assert table.append(spark.createDataFrame(rows, schema), f"b{b}")
+        assert not table.append(spark.createDataFrame(rows, schema), f"b{b}")
+        for k, n in rows:
+            expected[k] = expected.get(k, 0) + n
+        assert {r.k: r.n for r in table.current().collect()} == expected
