@@ -107,3 +107,21 @@ def test_changelog_bucket_reads(spark, scratch):
     some = {r.ip: r.n for r in table.current(table.buckets_of(wanted)).collect()}
     assert {"10.0.0.3", "10.0.0.7"} <= set(some) and len(some) < 20 + 1
     assert all(some[ip] == 4 for ip in some)
+
+
+def test_feed_replays_in_later_batches_count_once(spark, scratch):
+    from logsieve.plans import feed
+
+    records = tables.request_lines(spark, sf_dir("sf0.001"))
+    ids = records.agg(F.min("line_id"), F.max("line_id")).first()
+    middle = (ids[0] + ids[1]) // 2
+    first = records.where(F.col("line_id") <= middle)
+    # The second file repeats some first-file records, as a replaying feed does.
+    second = records.where(F.col("line_id") > middle).unionByName(first.limit(25))
+    source = os.path.join(scratch, "feed")
+    first.coalesce(1).write.parquet(os.path.join(source, "a"))
+    second.coalesce(1).write.parquet(os.path.join(source, "b"))
+    out = streams.stream_request_feed(spark, "", output=os.path.join(scratch, "out"),
+                                      source=os.path.join(source, "*", "*.parquet"))
+    expected = feed.feed_requests(spark, sf_dir("sf0.001"))
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.select(*out.columns).collect()))
