@@ -45,14 +45,22 @@ def read_parsed(spark: SparkSession, path: str, outcome: str) -> DataFrame:
 
 def threat_scan(spark: SparkSession, tables_dir: str, output: str | None = None,
                 threshold: int = detect.DEFAULT_BURST_THRESHOLD, n: int = 10) -> DataFrame:
-    """Run the three detectors over the raw log and rank clients by score.
+    """Run the three detectors over the stored raw log and rank clients by score.
 
     Writes under `output` (default: a new run folder): `lines` (parsed, with
-    rejected lines set aside), `stats`, `ip_scores`, `url_scores`, `top_ips`
-    and `top_urls`.  Returns the top-n clients with their signal breakdown.
+    rejected lines set aside), `stats`, `rollup`, `ip_scores`, `url_scores`,
+    `top_ips` and `top_urls`.  Returns the top-n clients with their signal
+    breakdown.
     """
     output = output or run_folder(spark, "threat_scan")
-    write_parsed_lines(tables.access_lines(spark, tables_dir), join(output, "lines"))
+    return scan_lines(tables.access_lines(spark, tables_dir), output, threshold, n)
+
+
+def scan_lines(lines: DataFrame, output: str, threshold: int = detect.DEFAULT_BURST_THRESHOLD,
+               n: int = 10) -> DataFrame:
+    """The threat scan over any raw lines (`line_id`, `value`), e.g. text logs from `read_log`."""
+    spark = lines.sparkSession
+    write_parsed_lines(lines, join(output, "lines"))
     requests = read_parsed(spark, join(output, "lines"), ACCEPTED).select(
         "line_id", *normalize.REQUEST_COLUMNS)
     detect.request_stats(requests).write.mode("errorifexists").parquet(join(output, "stats"))

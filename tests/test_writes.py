@@ -161,3 +161,13 @@ def test_additive_table_compacts_and_skips_repeats(spark, scratch):
         for k, n in rows:
             expected[k] = expected.get(k, 0) + n
         assert {r.k: r.n for r in table.current().collect()} == expected
+
+
+def test_scan_of_text_logs_matches_table_scan(spark, scratch):
+    tables_dir = sf_dir("sf0.001")
+    raw = os.path.join(scratch, "raw")
+    tables.access_lines(spark, tables_dir).where(F.col("value").isNotNull()) \
+        .orderBy("line_id").select("value").coalesce(1).write.text(raw)
+    from_text = pipeline.scan_lines(textio.read_log(spark, raw), os.path.join(scratch, "text_scan"))
+    from_table = pipeline.threat_scan(spark, tables_dir, output=os.path.join(scratch, "table_scan"))
+    assert _rows(from_text) == _rows(from_table)
