@@ -64,7 +64,9 @@ def ingest_batch(spark: SparkSession, tables_dir: str, store: str, batch_size: i
     done = _progress(spark, store)
     pending = all_deliveries if done is None else all_deliveries.join(
         done.select("delivery_id"), "delivery_id", "left_anti")
-    upper = pending.orderBy("delivery_id").limit(batch_size).agg(F.max("delivery_id")).first()[0]
+    bounds = pending.orderBy("delivery_id").limit(batch_size).agg(
+        F.min("delivery_id"), F.max("delivery_id")).first()
+    lower, upper = bounds[0], bounds[1]
     if upper is None:
         return 0
     batch = pending.where(F.col("delivery_id") <= F.lit(upper))
@@ -76,7 +78,9 @@ def ingest_batch(spark: SparkSession, tables_dir: str, store: str, batch_size: i
     data = join(store, "lines", f"batch={tag}")
     # The batch holds at most batch_size deliveries, so it is broadcast to pick their lines.
     loaded = F.broadcast(batch.where(F.col("loaded")).select("delivery_id", "log_file", "sitename"))
-    lines = tables.access_lines(spark, tables_dir).join(loaded, "delivery_id")
+    # The id range reaches the Parquet scan, which skips row groups of other deliveries.
+    in_range = F.col("delivery_id").between(F.lit(lower), F.lit(upper))
+    lines = tables.access_lines(spark, tables_dir).where(in_range).join(loaded, "delivery_id")
     write_parsed_lines(lines, data, keep=["delivery_id", "log_file", "sitename", "line_no"])
     for row in batch.where(~F.col("loaded")).select("delivery_id", "log_file").collect():
         log.warning("skipping re-sent log file %s (delivery %s)", row.log_file, row.delivery_id)
