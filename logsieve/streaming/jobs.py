@@ -220,8 +220,12 @@ def _ip_score_publisher(scores: ChangelogTable, threshold: int, top: ChangelogTa
         if scores.is_committed(epoch_id):
             return
         touched = batch.select("ip").distinct()
-        # Only the buckets of the clients this batch touched are read.
-        current = stats.current(stats.buckets_of(touched)).join(touched, "ip", "left_semi")
+        if epoch_id == 0:
+            # Nothing precedes the first epoch: its rows are the whole state.
+            current = batch
+        else:
+            # Only the buckets of the clients this batch touched are read.
+            current = stats.current(stats.buckets_of(touched)).join(touched, "ip", "left_semi")
         scores.write(score.ip_scores(current, threshold), epoch_id)
         if top is not None:
             best = rank.top_n(scores.current(), "ip", n).select(
@@ -253,7 +257,8 @@ def stream_url_scores(spark: SparkSession, tables_dir: str, output: str | None =
         if scores.is_committed(epoch_id):
             return
         touched = batch.select("url").distinct()
-        current = stats.current().join(touched, "url", "left_semi")
+        # Nothing precedes the first epoch: its rows are the whole state.
+        current = batch if epoch_id == 0 else stats.current().join(touched, "url", "left_semi")
         scores.write(score.url_scores(current), epoch_id)
 
     _run_stats(spark, tables_dir, output, source, files_per_batch, after, parse_partitions)
