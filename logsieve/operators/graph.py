@@ -1,10 +1,9 @@
-"""Campaigns: clients linked through shared injection payloads.
+"""Connected components of an edge table, and campaigns of linked clients.
 
-Connected components of the bipartite client-payload graph by min-label
-propagation.  Each round is two grouped minimums (payload label = least
-client label, client label = least payload label); labels only decrease and
-the loop ends when a round changes none, after at most (diameter + 1) rounds.
-The label table is checkpointed every round so the plan does not grow.
+Components settle by alternating two steps (large star, small star): each
+links a node's neighbours to the smallest node in its neighbourhood, so
+distances to the smallest node shrink by a factor per round.  The number of
+rounds grows with the logarithm of the longest chain and has no limit.
 """
 
 from __future__ import annotations
@@ -12,37 +11,49 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROUNDS = 200
-
-
-def connected_components(edges: DataFrame, node: str = "ip", via: str = "param",
-                         max_rounds: int = MAX_ROUNDS) -> DataFrame:
-    """Per node: `component`, the smallest node of its component (bytewise)."""
-    edges = edges.select(node, via).distinct().checkpoint()
-    labels = edges.select(node).distinct().withColumn("component", F.col(node)).checkpoint()
-    for _ in range(max_rounds):
-        via_labels = edges.join(labels, node).groupBy(via).agg(F.min("component").alias("_via"))
-        new = (
-            edges.join(via_labels, via).groupBy(node).agg(F.min("_via").alias("_new"))
-            .join(labels, node)
-            .select(node, F.least("_new", "component").alias("component"),
-                    (F.col("_new") < F.col("component")).alias("_changed"))
-            .checkpoint()
-        )
-        changed = new.where(F.col("_changed")).limit(1).count()
-        labels = new.drop("_changed")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Per node with an edge to another: node and component, the smallest node linked to it."""
+    pairs = edges.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("hi"), F.least(a, b).alias("lo")).distinct().checkpoint()
+    before = None
+    while (now := fingerprint(pairs)) != before:
+        before = now
+        pairs = small_star(large_star(pairs)).checkpoint()
+    stars = pairs.select(F.col("hi").alias("node"), F.col("lo").alias("component"))
+    centres = stars.select(F.col("component").alias("node"), "component").distinct()
+    return stars.unionByName(centres)
+
+
+def fingerprint(pairs: DataFrame) -> tuple:
+    """Number and order-free hash of the pairs; equal when the step changed none."""
+    return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("hi", "lo"))).first())
+
+
+def large_star(pairs: DataFrame) -> DataFrame:
+    """Link each node's larger neighbours to the smallest node around it."""
+    both = pairs.unionByName(pairs.select(F.col("lo").alias("hi"), F.col("hi").alias("lo")))
+    # A stored minimum leaves the join two plain exchanges, which Spark can split when a node has very many edges.
+    least = both.groupBy("hi").agg(F.min("lo").alias("least")).checkpoint()
+    return (both.where("lo > hi").join(least, "hi")
+            .select(F.col("lo").alias("hi"), F.least("hi", "least").alias("lo")).distinct())
+
+
+def small_star(pairs: DataFrame) -> DataFrame:
+    """Link each node and its smaller neighbours to the smallest of them."""
+    least = pairs.groupBy("hi").agg(F.min("lo").alias("least"))
+    others = pairs.join(least, "hi").where("lo != least").select(F.col("lo").alias("hi"), F.col("least").alias("lo"))
+    return others.unionByName(least.withColumnRenamed("least", "lo")).distinct()
 
 
 def attacker_campaigns(flagged: DataFrame) -> DataFrame:
     """Per injecting client: campaign (smallest ip linked by shared payloads), members, payloads."""
-    edges = flagged.select("ip", "param").distinct()
-    components = connected_components(edges)
+    edges = flagged.select("ip", "param").distinct().checkpoint()
     payloads = edges.groupBy("ip").agg(F.count(F.lit(1)).alias("payloads"))
-    sizes = components.groupBy("component").agg(F.count(F.lit(1)).alias("members"))
-    return (
-        components.join(sizes, "component").join(payloads, "ip")
-        .select("ip", F.col("component").alias("campaign"), "members", "payloads")
-    )
+    # Clients of one payload are linked through the smallest of them.
+    first = edges.groupBy("param").agg(F.min("ip").alias("first"))
+    components = connected_components(edges.join(first, "param"), "ip", "first")
+    clients = payloads.join(components.withColumnRenamed("node", "ip"), "ip", "left").select(
+        "ip", F.coalesce("component", "ip").alias("campaign"), "payloads").checkpoint()
+    sizes = clients.groupBy("campaign").agg(F.count(F.lit(1)).alias("members"))
+    return clients.join(sizes, "campaign").select("ip", "campaign", "members", "payloads")
