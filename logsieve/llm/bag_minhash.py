@@ -8,11 +8,10 @@ a probability equal to their weighted Jaccard similarity, and the number of
 points drawn follows the signature's size, not the counts.
 
 Steps: equal bags share a class from the start, so thousands of copies cost one
-comparison at most.  Signatures are cut into bands; each band value's smallest
-document is compared with every other of that value, on the bags themselves.
-Documents that stay apart from it are then compared with all of that value, so
-that no link inside a band value is missed and groups of near copies never
-become all their pairs.
+comparison at most.  Signatures are cut into bands; one document of each band
+value is compared with every other of that value, on the bags themselves.  Turns
+follow with other pivots for the documents still apart, until one finds no new
+link, so groups of near copies never become all their pairs.
 """
 
 from __future__ import annotations
@@ -81,22 +80,21 @@ def band_keys(points: np.ndarray, bands: int) -> np.ndarray:
 
 def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
     """Weighted Jaccard similarity of two bags."""
-    _, i, j = np.intersect1d(a[0], b[0], assume_unique=True, return_indices=True)
+    _, i, j = np.intersect1d(a[0], b[0], return_indices=True)
     shared = np.minimum(a[1][i], b[1][j]).sum()
     return shared / (a[1].sum() + b[1].sum() - shared)
 
 
 def packed(hashes: np.ndarray, counts: np.ndarray) -> bytes:
-    """A bag in few bytes: 32 bits of each shingle hash, then the counts if any is over 1."""
-    return (hashes >> np.uint64(32)).astype("<u4").tobytes() + (counts.astype("<u4").tobytes() if counts.max() > 1 else b"")
+    """A bag in few bytes: its size, 32 bits of each shingle hash, then the counts if any is over 1."""
+    parts = [[len(hashes)], hashes >> np.uint64(32), counts if counts.max() > 1 else []]
+    return np.concatenate([np.asarray(p, "<u4") for p in parts]).tobytes()
 
 
-def unpacked(data: bytes, shingles: int) -> tuple[np.ndarray, np.ndarray]:
-    """The bag again; `shingles` is the sum of its counts."""
+def unpacked(data: bytes) -> tuple[np.ndarray, np.ndarray]:
     values = np.frombuffer(data, "<u4")
-    if len(values) == shingles:
-        return values, np.ones(shingles, "u4")
-    return values[:len(values) // 2], values[len(values) // 2:]
+    size, values = values[0], values[1:]
+    return values[:size], values[size:] if len(values) > size else np.ones(size, "u4")
 
 
 def bags(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
@@ -129,13 +127,29 @@ def verified(pairs: DataFrame, of: DataFrame, least: float) -> DataFrame:
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
-            alike = [similarity(unpacked(x, n), unpacked(y, m)) >= least for x, n, y, m in
-                     zip(frame["bag_a"], frame["n_a"], frame["bag_b"], frame["n_b"])]
+            alike = [similarity(unpacked(x), unpacked(y)) >= least for x, y in
+                     zip(frame["bag_a"], frame["bag_b"])]
             yield frame.loc[alike, ["a", "b"]]
 
     return pairs.join(side("a"), "a").join(side("b"), "b").where(near).mapInPandas(compare, "a long, b long")
 
 
+def pairs_with_pivots(own: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of each band value's pivot and its members outside the pivot's class.
+
+    own has band, doc_id and own (the class so far).  The pivot is the smallest
+    document in the first two turns and a random one later.  The first turn takes
+    a single pivot per document, which already joins most large groups.
+    """
+    order = F.col("doc_id") if turn < 2 else F.xxhash64("doc_id", "band", F.lit(turn))
+    pivots = own.groupBy("band").agg(F.min(F.struct(order.alias("order"), "doc_id", "own")).alias("pivot"), F.min("own").alias("low"),
+                                     F.max("own").alias("high")).where("low < high")
+    pairs = own.join(pivots.select("band", "pivot"), "band").where("own != pivot.own").select("doc_id", F.col("pivot.doc_id").alias("other"))
+    if turn == 0:
+        return pairs.groupBy("doc_id").agg(F.min("other").alias("a")).select("a", F.col("doc_id").alias("b"))
+    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, words: int = 5, bands: int = 32, rows: int = 4) -> DataFrame:
     """One row per document: doc_id and class_id, the smallest doc_id of its class.
 
@@ -145,6 +159,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, words: int = 5, bands:
     Documents without words (null, empty) are each a class of their own.  Rows
     that repeat a doc_id are one document; rows without doc_id have no class.
     """
+    spark = docs.sparkSession
     signed = stored(bags(docs, words, bands, rows), "near_duplicate_bags")
     equal = signed.where("bag_key is not null and doc_id is not null").groupBy("bag_key").agg(F.min("doc_id").alias("first"))
     equal = stored(equal, "near_duplicate_equals")
@@ -153,25 +168,20 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, words: int = 5, bands:
     banded = signed.select("doc_id", "bag_key", "bands").join(
         equal.withColumnRenamed("first", "doc_id"), ["bag_key", "doc_id"], "left_semi").select("doc_id", F.explode("bands").alias("band"))
     banded = stored(banded.distinct(), "near_duplicate_bands")
-    groups = banded.groupBy("band").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("other")).where("pivot < other")
-    members = stored(banded.join(groups.drop("other"), "band"), "near_duplicate_members")
+    shared = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
+    members = stored(banded.join(shared.select("band"), "band", "left_semi"), "near_duplicate_members")
     compared = stored(signed.select("doc_id", "shingles", "bag").join(members.select("doc_id").distinct(), "doc_id", "left_semi"),
                       "near_duplicate_compared")
-    pairs = members.where("doc_id > pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct()
-    links = stored(verified(pairs, compared, least), "near_duplicate_links")
-
-    # Documents that no link ties to their band value's pivot may still be near others of that value.
-    component = connected_components(links, "a", "b").checkpoint()
-    of = lambda name, to: component.select(F.col("node").alias(name), F.col("component").alias(to))
-    labelled = members.join(of("doc_id", "own"), "doc_id", "left").join(of("pivot", "main"), "pivot", "left").select(
-        "band", "doc_id", F.coalesce("own", "doc_id").alias("own"), F.coalesce("main", "pivot").alias("main"))
-    labelled = stored(labelled, "near_duplicate_labelled")
-    apart = labelled.where("own != main").select("band", F.col("doc_id").alias("x"), F.col("own").alias("own_x"))
-    rest = labelled.join(apart, "band").where("own != own_x").select(
-        F.least("x", "doc_id").alias("a"), F.greatest("x", "doc_id").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    links = links.unionByName(stored(verified(rest, compared, least), "near_duplicate_more_links"))
-
-    classes = connected_components(links, "a", "b").withColumnRenamed("node", "first")
+
+    classes, turn = spark.createDataFrame([], "first long, component long"), 0
+    while True:
+        own = members.join(classes.withColumnRenamed("first", "doc_id"), "doc_id", "left").select(
+            "band", "doc_id", F.coalesce("component", "doc_id").alias("own"))
+        links = stored(verified(pairs_with_pivots(stored(own, "near_duplicate_components"), turn), compared, least), "near_duplicate_links")
+        if turn and links.isEmpty():
+            break
+        links = links.unionByName(classes.toDF("a", "b"))
+        classes, turn = connected_components(links, "a", "b").toDF("first", "component").checkpoint(), turn + 1
     return (signed.select("doc_id", "bag_key").join(equal, "bag_key", "left").join(classes, "first", "left")
             .select("doc_id", F.coalesce("component", "first", "doc_id").alias("class_id")))
 
