@@ -12,6 +12,7 @@ from logsieve.llm.corpus import table
 from logsieve.llm.multi_index import nearest_neighbours
 from logsieve.llm.packing import pack_documents
 from logsieve.llm.personal_data import personal_data, span_digest
+from logsieve.llm.segmentation import sample_segmentations
 from logsieve.llm.sharding import place_on_shards
 from logsieve.llm.tokens import tokenizer_file
 from logsieve.llm.toxicity import learn_grammar, toxicity
@@ -70,3 +71,10 @@ def toxicity_scores(spark: SparkSession, folder: str, least: float = 0.3) -> Dat
     grammar = learn_grammar(docs, labels.where(~held_out))
     scored = docs.select("doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), toxicity(F.col("text"), grammar).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= least).cast("int"))
+
+
+def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
+    """Two distinct random segmentations of every document: size, checksum of the ids, log probability, inclusion."""
+    sampled = sample_segmentations(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    return sampled.select("doc_id", "sample", F.size("ids").alias("pieces"), F.crc32(F.array_join("ids", ",")).alias("ids_crc32"),
+                          "log_probability", "inclusion")
