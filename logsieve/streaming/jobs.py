@@ -42,12 +42,13 @@ def line_stream(spark: SparkSession, source: str, schema: T.StructType,
 
 
 def _source(tables_dir: str, name: str, source: str | None) -> str:
-    """The stream source: `source` if given, else a glob matching the stored table.
+    """The stream source: `source` if given, else the stored table.
 
-    The glob matches the table whether it is one Parquet file or a folder of
-    them; the file stream source takes a folder or a glob, not a single file.
+    The file stream source takes a folder or a glob, not a single file; a glob of
+    the exact name matches the table either way, and nothing beside it.
     """
-    return source or tables.table_path(tables_dir, name) + "*"
+    path = tables.table_path(tables_dir, name)
+    return source or f"{path[:-1]}[{path[-1]}]"
 
 
 def _run(query_builder, checkpoint: str) -> None:
@@ -217,17 +218,17 @@ URL_SCORE_SCHEMA = T.StructType([T.StructField("url", _S)] + [
 def _ip_score_publisher(scores: ChangelogTable, threshold: int, top: ChangelogTable | None = None,
                         n: int = 10):
     def after(stats: ChangelogTable, batch: DataFrame, epoch_id: int) -> None:
-        if scores.is_committed(epoch_id):
-            return
-        touched = batch.select("ip").distinct()
-        if epoch_id == 0:
-            # Nothing precedes the first epoch: its rows are the whole state.
-            current = batch
-        else:
-            # Only the buckets of the clients this batch touched are read.
-            current = stats.current(stats.buckets_of(touched)).join(touched, "ip", "left_semi")
-        scores.write(score.ip_scores(current, threshold), epoch_id)
-        if top is not None:
+        # Each table keeps its own commit record, so a replay completes what a stop left open.
+        if not scores.is_committed(epoch_id):
+            touched = batch.select("ip").distinct()
+            if epoch_id == 0:
+                # Nothing precedes the first epoch: its rows are the whole state.
+                current = batch
+            else:
+                # Only the buckets of the clients this batch touched are read.
+                current = stats.current(stats.buckets_of(touched)).join(touched, "ip", "left_semi")
+            scores.write(score.ip_scores(current, threshold), epoch_id)
+        if top is not None and not top.is_committed(epoch_id):
             best = rank.top_n(scores.current(), "ip", n).select(
                 F.col("rank").cast("bigint").alias("rank"), "ip", "injection", "burst", "recovery", "score")
             top.write(best, epoch_id)

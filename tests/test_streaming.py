@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from logsieve.plans import raw_log
 from logsieve.sources import tables
 from logsieve.streaming import jobs as streams
+from logsieve.streaming import sinks
 from tests.conftest import sf_dir
 
 PIECES = 4
@@ -125,3 +126,21 @@ def test_feed_replays_in_later_batches_count_once(spark, scratch):
                                       source=os.path.join(source, "*", "*.parquet"))
     expected = feed.feed_requests(spark, sf_dir("sf0.001"))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.select(*out.columns).collect()))
+
+
+def test_top_list_survives_a_stop_inside_a_batch(spark, scratch, monkeypatch):
+    """The job stops after the scores are stored and before the list is; a restart completes it."""
+    tables_dir = sf_dir("sf0.001")
+    write = sinks.ChangelogTable.write
+
+    def failing(self, df, epoch_id):
+        if self.root.endswith("top_ips"):
+            raise RuntimeError("stopped by the test")
+        return write(self, df, epoch_id)
+
+    monkeypatch.setattr(sinks.ChangelogTable, "write", failing)
+    with pytest.raises(Exception):
+        streams.stream_top_ips(spark, tables_dir, output=scratch + "/top")
+    monkeypatch.setattr(sinks.ChangelogTable, "write", write)
+    got = [(r["rank"], r.ip, r.score) for r in streams.stream_top_ips(spark, tables_dir, output=scratch + "/top").collect()]
+    assert sorted(got) == [(r["rank"], r.ip, r.score) for r in raw_log.top_ips(spark, tables_dir).orderBy("rank").collect()]
