@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from logsieve.operators import deliveries
 from logsieve.plans import findings, raw_log
 from logsieve.plans import reference_sql as sql
 from tests.conftest import duck, rows_of_duck, rows_of_spark, sf_dir
@@ -29,3 +30,19 @@ def test_jobs_under_other_session_settings(spark, conf, value):
             assert rows_of_spark(job(spark, tables_dir)) == rows_of_duck(duck(tables_dir), query), job.__name__
     finally:
         spark.conf.set(conf, before)
+
+
+def test_late_lines_use_clock_time_in_a_clock_change(spark):
+    # Made-up lines of the hour that New York's clocks skip in March 2024.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        lines = spark.createDataFrame([(1, 7, "10.0.0.1", "2024-03-10", t) for t in ("01:50:00", "02:30:00", "03:10:00")],
+                                      "line_id long, delivery_id long, ip string, log_date string, log_time string")
+        hour = spark.sql("SELECT 7L delivery_id, 'W3SVC1' sitename, TIMESTAMP_NTZ'2024-03-10 02:00:00' period_start, "
+                         "TIMESTAMP_NTZ'2024-03-10 03:05:00' delivered_at")
+        got = sorted((r.log_time, r.offset_seconds) for r in deliveries.late_lines(lines, hour).collect())
+        assert got == [("01:50:00", -600), ("03:10:00", 4200)]
+        assert deliveries.delivery_lag_by_site(hour).first().max_lag_seconds == 300
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
