@@ -1,8 +1,7 @@
 """Approximate and sampled summaries of the request table.
 
-All of these are single aggregations with fixed-size per-group state (HLL++
-sketches, quantile summaries) or plain map-side combinable counts, so memory
-per task stays bounded however large the log grows.
+All of these are single aggregations with fixed-size per-group state
+(distinct-count, frequency and quantile sketches), so memory per task stays bounded however large the log grows.
 """
 
 from __future__ import annotations
@@ -10,33 +9,33 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation of the distinct-count sketch: 1%, so a 5% error
-# is five standard deviations away.
-DISTINCT_RSD = 0.01
+# Registers of the distinct-count sketch (2 to this power): under 1% standard
+# error for many clients, and exact in practice for few.
+DISTINCT_LOG_K = 14
+# Clients that the frequency sketch tracks; a count is off by a few in so many requests.
+TRACKED_CLIENTS = 10_000
 # Rank accuracy of the quantile summary: relative rank error 1 / 10000.
 QUANTILE_ACCURACY = 10000
 RATE_QUANTILES = (0.5, 0.9, 0.99, 0.999)
 
 
-def approx_distinct_clients_per_url(requests: DataFrame, rsd: float = DISTINCT_RSD) -> DataFrame:
-    """Per URL: an HLL++ estimate of its distinct clients."""
+def approx_distinct_clients_per_url(requests: DataFrame, log_k: int = DISTINCT_LOG_K) -> DataFrame:
+    """Per URL: a HyperLogLog estimate of its distinct clients."""
     return requests.groupBy("url").agg(
-        F.approx_count_distinct("ip", rsd).cast("double").alias("clients_estimate"))
+        F.hll_sketch_estimate(F.hll_sketch_agg("ip", log_k)).cast("double").alias("clients_estimate"))
 
 
-def heavy_hitter_clients(requests: DataFrame, share: float = 0.01) -> DataFrame:
-    """Clients sending at least `share` of all requests, with their request counts.
+def heavy_hitter_clients(requests: DataFrame, share: float = 0.01, tracked: int = TRACKED_CLIENTS) -> DataFrame:
+    """Clients sending at least `share` of all requests, with their estimated request counts.
 
-    Counts are partially aggregated per task before the shuffle, so each task
-    holds at most one counter per client it saw.  The per-client counts are
-    checkpointed, so the total (a scalar subquery, not a join) and the filter
-    read them instead of scanning the log twice.  At most 1/share clients
-    can qualify.
+    One frequency sketch of fixed size per task counts the busiest clients, so
+    memory does not follow the number of clients.  At most 1/share can qualify.
     """
-    per_ip = requests.groupBy("ip").agg(F.count(F.lit(1)).alias("requests")).checkpoint()
-    total = per_ip.select(F.sum("requests")).scalar()
-    return per_ip.where(F.col("requests") >= F.lit(share) * total).select(
-        "ip", F.col("requests").cast("double").alias("requests_estimate"))
+    busiest = requests.agg(F.count(F.lit(1)).alias("total"), F.expr(
+        f"approx_top_k(ip, {int(1 / share) + 1}, {tracked})").alias("found"))
+    return busiest.select("total", F.explode("found").alias("client")).where(
+        F.col("client.count") >= F.lit(share) * F.col("total")).select(
+        F.col("client.item").alias("ip"), F.col("client.count").cast("double").alias("requests_estimate"))
 
 
 def rate_quantiles(rates: DataFrame, quantiles: tuple[float, ...] = RATE_QUANTILES,

@@ -6,7 +6,7 @@ import math
 
 from pyspark.sql import functions as F
 
-from logsieve.operators import graph, learn
+from logsieve.operators import approx, graph, learn
 from logsieve.plans import insights, raw_log
 from tests.conftest import sf_dir
 
@@ -55,13 +55,26 @@ def test_sample_bounds_and_seeds(spark):
     assert ids <= {r.line_id for r in requests.select("line_id").collect()}
 
 
-def test_components_match_brute_force(spark):
+def test_campaigns_follow_shared_payloads(spark):
     # A made-up graph: two chains joined through shared payloads, and a loner.
     edges = [("a", "p1"), ("b", "p1"), ("b", "p2"), ("c", "p2"), ("d", "p3"), ("e", "p4"), ("d", "p4"),
              ("f", "p9")]
     df = spark.createDataFrame(edges, "ip string, param string")
-    got = {r.ip: r.component for r in graph.connected_components(df).collect()}
-    assert got == {"a": "a", "b": "a", "c": "a", "d": "d", "e": "d", "f": "f"}
+    got = {r.ip: (r.campaign, r.members, r.payloads) for r in graph.attacker_campaigns(df).collect()}
+    assert got == {"a": ("a", 3, 1), "b": ("a", 3, 2), "c": ("a", 3, 1), "d": ("d", 2, 2), "e": ("d", 2, 1), "f": ("f", 1, 1)}
+
+
+def test_components_settle_on_a_long_chain(spark):
+    chain = spark.range(500).selectExpr("id a", "id + 1 b")
+    got = graph.connected_components(chain, "a", "b").collect()
+    assert len(got) == 501 and {r.component for r in got} == {0}
+
+
+def test_distinct_clients_are_exact_for_small_urls(spark):
+    # 2,000 made-up URLs with 10 clients each.
+    rows = spark.range(20_000).selectExpr("concat('/u', id % 2000) url", "concat('10.0.', id % 251, '.', id) ip")
+    got = approx.approx_distinct_clients_per_url(rows)
+    assert got.where("abs(clients_estimate - 10) > 0.5").count() == 0
 
 
 def test_classifier_beats_majority_on_held_out_clients(spark):
@@ -84,7 +97,6 @@ def test_signal_weights_and_anomalies(spark):
 
 
 def test_sample_keeps_a_stand_in_for_rare_statuses(spark):
-    from logsieve.operators import approx
 
     rows = [(i, "10.0.0.1", "2024-01-01", "10:00:00", "/", "-", "200") for i in range(1, 3001)]
     rows.append((5000, "10.0.0.2", "2024-01-01", "10:00:01", "/x", "-", "418"))
