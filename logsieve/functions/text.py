@@ -17,17 +17,12 @@ _LEADING_WS = "^" + WHITESPACE_CLASS
 
 # The SQL-injection signature: a `name=value` pair, one or more separators
 # (semicolon, encoded space, quote, double quote, white space) and a SQL keyword.
-# Written as the detectors state it.
-INJECTION_PATTERN = (
-    r"(\w+=\w+)(;|%20|'|\"|\s)+"
-    r"(select|env|exec|and|or|drop|use|sleep|create|backup|delete|alter|declare|insert|%61%6E%64%)"
-)
-# The same language with possessive quantifiers, which is what Spark evaluates.
 # The separators never start with a word character and no keyword starts with
-# a separator, so giving up no characters once matched changes no result; it
-# only stops Java's backtracking regex engine from recursing once per separator,
-# which overflows the stack on a query string of thousands of semicolons.
-INJECTION_PATTERN_SAFE = (
+# a separator, so possessive quantifiers, which give up no characters once
+# matched, change no result; they stop Java's backtracking regex engine from
+# recursing once per separator, which overflows the stack on a query string of
+# thousands of semicolons.
+INJECTION_PATTERN = (
     r"\w=\w++(?:[;'\"\s]|%20)++"
     r"(?:select|env|exec|and|or|drop|use|sleep|create|backup|delete|alter|declare|insert|%61%6E%64%)"
 )
@@ -72,7 +67,7 @@ def injection_flag(param: Column) -> Column:
     flagged.
     """
     return F.coalesce(
-        param.rlike(INJECTION_PATTERN_SAFE) | param.contains(INJECTION_SUBSTRING),
+        param.rlike(INJECTION_PATTERN) | param.contains(INJECTION_SUBSTRING),
         F.lit(False),
     )
 

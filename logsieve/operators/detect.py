@@ -1,12 +1,11 @@
 """The three attack signals: injection signatures, request floods, error recovery.
 
-All three are derived from one aggregate, `request_stats`, keyed by
-(ip, log_date, log_time, url).  Computing it is the only pass over the
-requests and the only full-width shuffle; every signal is then a much smaller
-roll-up of it.  Inside one query plan Spark reuses that exchange for all
-consumers, so a complete score table costs one scan of the log.  All buffers
-are counts and min/max of longs, so the aggregate runs as a hash aggregate with
-map-side partial aggregation, which also absorbs floods from a single client.
+Signals read rows of request statistics.  A job that needs a single signal marks
+each request (`request_marks`) and groups the marks by that signal's own key:
+one scan, one exchange.  A job that needs several reduces the requests once to
+`request_stats`, keyed by (ip, log_date, log_time, url), and stores the result.
+All buffers are counts and min/max, combined before the shuffle, which also
+absorbs floods from a single client.
 """
 
 from __future__ import annotations
@@ -51,6 +50,22 @@ def request_stats(requests: DataFrame, seq: str = "line_id") -> DataFrame:
     )
 
 
+def request_marks(requests: DataFrame, seq: str = "line_id") -> DataFrame:
+    """One row of statistics per request, with the columns of `request_stats`; nothing is grouped."""
+    is_error = F.col("status") == F.lit(ERROR_STATUS)
+    is_success = F.col("status") == F.lit(SUCCESS_STATUS)
+    count = lambda condition: F.coalesce(condition.cast("int"), F.lit(0))
+    return requests.select(
+        *STATS_KEY, F.lit(1).alias("requests"), count(injection_flag(F.col("param"))).alias("flagged"),
+        count(is_error).alias("errors"), count(is_success).alias("successes"),
+        F.when(is_error, F.col(seq)).alias("first_error_seq"), F.when(is_success, F.col(seq)).alias("last_success_seq"))
+
+
+def error_and_success_marks(requests: DataFrame) -> DataFrame:
+    """The marks of requests that answered 500 or 200, all that the recovery signal reads."""
+    return request_marks(requests.where(F.col("status").isin(ERROR_STATUS, SUCCESS_STATUS)))
+
+
 def injection_counts(stats: DataFrame) -> DataFrame:
     """Flagged requests per client, second and URL: ip, log_date, log_time, url, hits."""
     return stats.where(F.col("flagged") > 0).select(*STATS_KEY, F.col("flagged").alias("hits"))
@@ -87,6 +102,7 @@ def recovery_state(
     first_error = F.min(F.when(F.col("errors") > 0, order_position(order, "first_error_seq")))
     last_success = F.max(F.when(F.col("successes") > 0, order_position(order, "last_success_seq")))
     return stats.groupBy(*by).agg(
+        F.sum("flagged").alias("flagged"),
         F.sum("errors").alias("errors"),
         first_error.alias("first_error"),
         last_success.alias("last_success"),

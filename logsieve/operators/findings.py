@@ -78,16 +78,6 @@ def findings_as_rows(injections: DataFrame, rates: DataFrame, recoveries: DataFr
     )
 
 
-def merge_findings(archive: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Archive and fresh finding rows summed per (kind, ip, log_date, log_time, url).
-
-    Absent key parts are null and group together.
-    """
-    cols = [*FINDING_KEY, "count"]
-    return archive.select(*cols).unionByName(fresh.select(*cols)).groupBy(*FINDING_KEY).agg(
-        F.sum("count").cast("bigint").alias("count"))
-
-
 def _key_rows(parsed: DataFrame, threshold: int) -> DataFrame:
     """Archive lines that name a key: detector and state lines, counter lines over the threshold."""
     return parsed.where(

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.operators.detect import DEFAULT_BURST_THRESHOLD, burst_seconds, order_position
+from logsieve.operators.detect import DEFAULT_BURST_THRESHOLD, burst_seconds, order_position, recovery_state
 
 SECOND = "second"
 PAIR = "pair"
@@ -78,7 +78,10 @@ def ip_scores_from_rollup(rollup: DataFrame, threshold: int = DEFAULT_BURST_THRE
 
 def url_scores_from_rollup(rollup: DataFrame) -> DataFrame:
     """Per URL: url, injection, recovery, score.  Bursts carry no URL."""
-    pairs = rollup.where(F.col("level") == F.lit(PAIR))
+    return url_scores_from_pairs(rollup.where(F.col("level") == F.lit(PAIR)))
+
+
+def url_scores_from_pairs(pairs: DataFrame) -> DataFrame:
     summed = pairs.groupBy("url").agg(
         F.sum("flagged").cast("bigint").alias("injection"),
         F.coalesce(F.sum(F.when(F.col("recovered"), F.col("errors"))), F.lit(0))
@@ -94,7 +97,7 @@ def ip_scores(stats: DataFrame, threshold: int = DEFAULT_BURST_THRESHOLD) -> Dat
 
 def url_scores(stats: DataFrame) -> DataFrame:
     """Per URL: url, injection, recovery, score."""
-    return url_scores_from_rollup(signal_rollup(stats))
+    return url_scores_from_pairs(recovery_state(stats))
 
 
 def daily_ip_scores(stats: DataFrame, threshold: int = DEFAULT_BURST_THRESHOLD) -> DataFrame:

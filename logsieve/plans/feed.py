@@ -51,21 +51,21 @@ def _write_and_read(spark: SparkSession, findings: DataFrame, path: str, kind: s
 def detect_injections(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Injection findings of the feed, written as 'ip date time url<TAB>hits' text."""
     output = output or run_folder(spark, "detect_injections")
-    found = detect.injection_counts(detect.request_stats(feed_requests(spark, tables_dir)))
+    found = detect.injection_counts(detect.request_stats(detect.injection_requests(feed_requests(spark, tables_dir))))
     return _write_and_read(spark, found, join(output, "detector"), "detector")
 
 
 def count_request_rates(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Requests per client-second of the feed, written as 'ip date time<TAB>requests' text."""
     output = output or run_folder(spark, "count_request_rates")
-    rates = detect.request_rates(detect.request_stats(feed_requests(spark, tables_dir)))
+    rates = detect.request_rates(detect.request_marks(feed_requests(spark, tables_dir)))
     return _write_and_read(spark, rates, join(output, "counter"), "counter")
 
 
 def detect_error_recovery(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Recovering client-URL pairs of the feed, written as 'ip url<TAB>errors' text."""
     output = output or run_folder(spark, "detect_error_recovery")
-    found = detect.error_then_success(detect.request_stats(feed_requests(spark, tables_dir)))
+    found = detect.error_then_success(detect.error_and_success_marks(feed_requests(spark, tables_dir)))
     return _write_and_read(spark, found, join(output, "state"), "state")
 
 

@@ -143,5 +143,5 @@ def upsert_ip_scores(spark: SparkSession, tables_dir: str, store: str | None = N
 
 def new_suspects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scored clients of the raw log that no valid archived finding names."""
-    known = parse_finding_lines(spark, tables_dir).select("ip")
+    known = parse_finding_lines(spark, tables_dir).select("ip").distinct()
     return raw_log.ip_scores(spark, tables_dir).join(known, "ip", "left_anti")

@@ -100,7 +100,8 @@ def export_requests_text(spark: SparkSession, tables_dir: str, output: str | Non
     path = join(output or run_folder(spark, "export_requests_text"), "requests")
     requests = normalize.normalize_requests(tables.access_lines(spark, tables_dir))
     textio.write_requests_text(requests, path)
-    return spark.read.text(path)
+    # Files are not read back in name order, so the returned lines are ordered anew.
+    return normalize.client_timeline(requests).select(textio.request_line().alias("value"))
 
 
 def export_findings_text(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -24,9 +24,14 @@ def stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return detect.request_stats(requests(spark, tables_dir))
 
 
-def ordered_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The normalized request table in client and time order, without writing anything."""
-    return normalize.client_timeline(requests(spark, tables_dir))
+def marks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every request of the raw log as a row of statistics, for jobs that group once."""
+    return detect.request_marks(requests(spark, tables_dir))
+
+
+def injection_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Request statistics of the flagged requests alone, filtered before the shuffle."""
+    return detect.request_stats(detect.injection_requests(requests(spark, tables_dir)))
 
 
 def rejected_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,15 +44,15 @@ def injection_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def injection_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detect.injection_counts(stats(spark, tables_dir))
+    return detect.injection_counts(injection_stats(spark, tables_dir))
 
 
 def request_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detect.request_rates(stats(spark, tables_dir))
+    return detect.request_rates(marks(spark, tables_dir))
 
 
 def error_then_success(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return detect.error_then_success(stats(spark, tables_dir))
+    return detect.error_then_success(detect.error_and_success_marks(requests(spark, tables_dir)))
 
 
 def burst_seconds(spark: SparkSession, tables_dir: str,
@@ -61,11 +66,11 @@ def bursts_by_ip(spark: SparkSession, tables_dir: str,
 
 
 def injections_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score.injections_by_ip(stats(spark, tables_dir))
+    return score.injections_by_ip(detect.request_marks(injection_requests(spark, tables_dir)))
 
 
 def injections_by_url(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score.injections_by_url(stats(spark, tables_dir))
+    return score.injections_by_url(detect.request_marks(injection_requests(spark, tables_dir)))
 
 
 def recoveries_by_ip(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -82,7 +87,7 @@ def ip_scores(spark: SparkSession, tables_dir: str,
 
 
 def url_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score.url_scores(stats(spark, tables_dir))
+    return score.url_scores(marks(spark, tables_dir))
 
 
 _IP_COLUMNS = ["rank", "ip", "injection", "burst", "recovery", "score"]
@@ -181,7 +186,7 @@ def client_profiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def url_attack_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.url_attack_rates(stats(spark, tables_dir))
+    return traffic.url_attack_rates(marks(spark, tables_dir))
 
 
 def injection_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
