@@ -57,6 +57,18 @@ def client_profiles(rollup: DataFrame, threshold: int = DEFAULT_BURST_THRESHOLD)
     )
 
 
+def scanner_clients(requests: DataFrame, min_urls: int = 10) -> DataFrame:
+    """Clients whose requests name at least `min_urls` distinct URLs that answer 404.
+
+    Requests are counted per client and URL first, so a busy client is spread over its URLs.
+    """
+    pairs = requests.groupBy("ip", "url").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") == F.lit("404")).alias("misses"))
+    return pairs.groupBy("ip").agg(
+        F.count_if(F.col("misses") > 0).alias("missing_urls"), F.sum("misses").alias("misses"),
+        F.sum("requests").alias("requests")).where(F.col("missing_urls") >= F.lit(min_urls))
+
+
 def url_attack_rates(stats: DataFrame) -> DataFrame:
     """Per URL: requests, flagged requests and their share."""
     return stats.groupBy("url").agg(

@@ -189,6 +189,13 @@ def url_attack_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.url_attack_rates(marks(spark, tables_dir))
 
 
+def scanner_clients(spark: SparkSession, tables_dir: str, min_urls: int = 10) -> DataFrame:
+    """Clients probing many distinct URLs that answer 404, with their score from the three signals."""
+    scores = ip_scores(spark, tables_dir).select("ip", F.col("score").alias("signals"))
+    return traffic.scanner_clients(requests(spark, tables_dir), min_urls).join(scores, "ip", "left").select(
+        "ip", "missing_urls", "misses", "requests", F.coalesce("signals", F.lit(0)).cast("bigint").alias("score"))
+
+
 def injection_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.injection_payloads(requests(spark, tables_dir))
 

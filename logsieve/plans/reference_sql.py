@@ -263,6 +263,13 @@ SELECT url, count(*)::BIGINT AS requests, count(*) FILTER (WHERE {FLAGGED})::BIG
        (count(*) FILTER (WHERE {FLAGGED}))::DOUBLE / count(*)::DOUBLE AS share
 FROM requests GROUP BY url"""
 
+SCANNER_CLIENTS_SQL = REQUESTS + """
+SELECT ip, count(DISTINCT url) FILTER (WHERE status = '404')::BIGINT AS missing_urls,
+       count(*) FILTER (WHERE status = '404')::BIGINT AS misses, count(*)::BIGINT AS requests,
+       coalesce(any_value(score), 0)::BIGINT AS score
+FROM requests LEFT JOIN (SELECT ip, score FROM ip_scores) USING (ip)
+GROUP BY ip HAVING count(DISTINCT url) FILTER (WHERE status = '404') >= 10"""
+
 INJECTION_PAYLOADS_SQL = REQUESTS + """
 SELECT param, count(*)::BIGINT AS requests, count(DISTINCT ip)::BIGINT AS clients,
        min(log_date || ' ' || log_time) AS first_seen, max(log_date || ' ' || log_time) AS last_seen
