@@ -146,7 +146,9 @@ def sample_segmentations(docs: DataFrame, model: str, most: int = 2, seed: int =
                     rows += [(doc, n, *found) for n, found in enumerate(distinct_paths(words, most, random))]
                 yield pd.DataFrame(rows, columns=["doc_id", "sample", "ids", "log_probability", "inclusion"]).astype({"doc_id": "Int64"})
 
-    return texts(docs).mapInPandas(sample, SAMPLED)
+    # Drawing costs far more than moving a text, so texts are dealt out evenly first.
+    tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return texts(docs).repartition(tasks).mapInPandas(sample, SAMPLED)
 
 
 def decoded(ids: list[int], model: str) -> str:
