@@ -10,8 +10,8 @@ points drawn follows the signature's size, not the counts.
 Steps: equal bags share a class from the start, so thousands of copies cost one
 comparison at most.  Signatures are cut into bands; one document of each band
 value is compared with every other of that value, on the bags themselves.  Turns
-follow with other pivots for the documents still apart, until one finds no new
-link, so groups of near copies never become all their pairs.
+follow with a few random pivots each, which then leave, for the documents still apart,
+until one finds no new link, so groups of near copies never become all their pairs.
 """
 
 from __future__ import annotations
@@ -26,10 +26,12 @@ from pyspark.sql import functions as F
 
 from logsieve.llm.corpus import fresh, stored, texts
 from logsieve.llm.shingles import bag, mixed
-from logsieve.operators.graph import connected_components
+from logsieve.operators.graph import connected_components, narrow
 
 BAGS = "doc_id long, shingles long, bag_key binary, bag binary, bands array<long>"
 GAMMA = np.uint64(0x9E3779B97F4A7C15)
+#: Random pivots of a band value in each turn after the first.
+PIVOTS = 4
 
 
 def processes(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -134,17 +136,21 @@ def verified(pairs: DataFrame, of: DataFrame, least: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(near).mapInPandas(compare, "a long, b long")
 
 
-def pairs_with_pivots(own: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of each band value's pivot and its members outside the pivot's class.
+def drawn_pivots(own: DataFrame, turn: int) -> DataFrame:
+    """The pivots (doc_id, own) of each band value whose members are in more than one class.
 
-    own has band, doc_id and own (the class so far).  The pivot is the smallest
-    document in the first two turns and a random one later.  The first turn takes
-    a single pivot per document, which already joins most large groups.
+    own has band, doc_id and own (the class so far).  The first turn has one
+    pivot, the smallest document; later turns draw PIVOTS random ones.
     """
-    order = F.col("doc_id") if turn < 2 else F.xxhash64("doc_id", "band", F.lit(turn))
-    pivots = own.groupBy("band").agg(F.min(F.struct(order.alias("order"), "doc_id", "own")).alias("pivot"), F.min("own").alias("low"),
-                                     F.max("own").alias("high")).where("low < high")
-    pairs = own.join(pivots.select("band", "pivot"), "band").where("own != pivot.own").select("doc_id", F.col("pivot.doc_id").alias("other"))
+    orders = [F.xxhash64("doc_id", "band", F.lit(turn), F.lit(i)) for i in range(PIVOTS)] if turn else [F.col("doc_id")]
+    drawn = [F.min(F.struct(order.alias("order"), "doc_id", "own")) for order in orders]
+    return (own.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.array(*drawn).alias("drawn"))
+            .where("low < high").selectExpr("band", "array_distinct(transform(drawn, x -> struct(x.doc_id, x.own))) as pivots"))
+
+
+def pairs_with_pivots(own: DataFrame, pivots: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of pivots and members outside their class; in the first turn only one for each member."""
+    pairs = own.join(pivots, "band").selectExpr("doc_id", "explode(filter(pivots, x -> x.own != own)) as pivot").selectExpr("doc_id", "pivot.doc_id as other")
     if turn == 0:
         return pairs.groupBy("doc_id").agg(F.min("other").alias("a")).select("a", F.col("doc_id").alias("b"))
     return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
@@ -175,11 +181,14 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, words: int = 5, bands:
 
     classes, turn = spark.createDataFrame([], "first long, component long"), 0
     while True:
-        own = members.join(classes.withColumnRenamed("first", "doc_id"), "doc_id", "left").select(
-            "band", "doc_id", F.coalesce("component", "doc_id").alias("own"))
-        links = stored(verified(pairs_with_pivots(stored(own, "near_duplicate_components"), turn), compared, least), "near_duplicate_links")
+        own = stored(members.join(classes.withColumnRenamed("first", "doc_id"), "doc_id", "left").select(
+            "band", "doc_id", F.coalesce("component", "doc_id").alias("own")), "near_duplicate_components")
+        pivots = stored(drawn_pivots(own, turn), "near_duplicate_pivots")
+        links = stored(narrow(verified(pairs_with_pivots(own, pivots, turn), compared, least)), "near_duplicate_links")
         if turn and links.isEmpty():
             break
+        if turn:  # a pivot has met all others of its band value, so it need not meet them again
+            members = own.join(pivots, "band").where("not exists(pivots, x -> x.doc_id = doc_id)").select("band", "doc_id")
         links = links.unionByName(classes.toDF("a", "b"))
         classes, turn = connected_components(links, "a", "b").toDF("first", "component").checkpoint(), turn + 1
     return (signed.select("doc_id", "bag_key").join(equal, "bag_key", "left").join(classes, "first", "left")
