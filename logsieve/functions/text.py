@@ -72,6 +72,14 @@ def injection_flag(param: Column) -> Column:
     )
 
 
+def percent_decoded(text: Column) -> Column:
+    """The text with '+' as space and each '%' with two hex digits as that byte, read as UTF-8.
+
+    A '%' without two hex digits stays; bytes that aren't UTF-8 become U+FFFD.
+    """
+    return F.url_decode(F.regexp_replace(text, "%(?![0-9a-fA-F]{2})", "%25"))
+
+
 def date_time(log_date: Column, log_time: Column) -> Column:
     """'yyyy-MM-dd HH:mm:ss' text of a request's date and time tokens."""
     return F.concat_ws(" ", log_date, log_time)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from logsieve.functions.text import injection_flag
+from logsieve.functions.text import injection_flag, percent_decoded
 
 SECOND_KEY = ["ip", "log_date", "log_time"]
 STATS_KEY = ["ip", "log_date", "log_time", "url"]
@@ -30,6 +30,13 @@ def injection_requests(requests: DataFrame) -> DataFrame:
     return requests.where(injection_flag(F.col("param")))
 
 
+def hidden_injections(requests: DataFrame) -> DataFrame:
+    """Requests whose query string shows the signature only after percent-decoding."""
+    param = F.col("param")
+    encoded = param.contains("%") | param.contains("+")
+    return requests.where(encoded & ~injection_flag(param) & injection_flag(F.lower(percent_decoded(param))))
+
+
 def request_stats(requests: DataFrame, seq: str = "line_id") -> DataFrame:
     """Per (ip, log_date, log_time, url): request, flagged, 500 and 200 counts.
 

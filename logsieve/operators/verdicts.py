@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from logsieve.functions.text import date_time, injection_flag
+from logsieve.operators.deliveries import request_timestamp
 from logsieve.operators.rank import global_rank
 
 
@@ -67,3 +69,36 @@ def triage_queue(scores: DataFrame, current: DataFrame) -> DataFrame:
     )
     ranked = global_rank(queue, [F.col("score").desc(), F.col("ip").asc()])
     return ranked.select(F.col("rank").cast("bigint").alias("rank"), "ip", "score", "verdict")
+
+
+def unblocked_attackers(requests: DataFrame, history: DataFrame) -> DataFrame:
+    """Per client: its requests made while the decision in force was 'malicious'.
+
+    Requests are counted per client-second before they meet the decisions, so a
+    flooding client brings one row per second.  Requests without a valid date
+    and time are left out.
+    """
+    seconds = requests.groupBy("ip", "log_date", "log_time").agg(
+        F.count(F.lit(1)).alias("requests"), F.count_if(injection_flag(F.col("param"))).alias("injections"))
+    seconds = seconds.select("ip", "requests", "injections", date_time(F.col("log_date"), F.col("log_time")).alias("seen"),
+                             request_timestamp(F.col("log_date"), F.col("log_time")).alias("at"))
+    malicious = history.where(F.col("verdict") == "malicious").select("ip", "valid_from", "valid_to")
+    in_force = (F.col("at") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("at") < F.col("valid_to")))
+    return seconds.join(malicious, "ip").where(in_force).groupBy("ip").agg(
+        F.sum("requests").alias("requests"), F.sum("injections").alias("injections"),
+        F.min("seen").alias("first_seen"), F.max("seen").alias("last_seen"))
+
+
+def evaluate_detectors(labeled: DataFrame, scanners: DataFrame) -> DataFrame:
+    """Per signal: hits, misses, false_alarms, precision and recall over the judged clients."""
+    fires = {name: F.col(name) > 0 for name in ("injection", "burst", "recovery")}
+    fires |= {"any": F.col("score") > 0, "scanner": F.col("scans").isNotNull()}
+    judged = labeled.where(F.col("verdict").isin("malicious", "benign")).join(
+        scanners.select("ip", F.lit(True).alias("scans")), "ip", "left")
+    bad = F.col("verdict") == "malicious"
+    counts = judged.agg(*[F.struct(
+        F.lit(name).alias("signal"), F.count_if(bad & fired).alias("hits"), F.count_if(bad & ~fired).alias("misses"),
+        F.count_if(~bad & fired).alias("false_alarms")).alias(name) for name, fired in fires.items()])
+    share = lambda of, other: F.try_divide(F.col(of), F.col(of) + F.col(other)).cast("double")
+    return counts.select(F.inline(F.array(*fires))).select(
+        "*", share("hits", "false_alarms").alias("precision"), share("hits", "misses").alias("recall"))

@@ -593,6 +593,61 @@ SELECT c.ip, c.campaign, count(*) OVER (PARTITION BY c.campaign)::BIGINT AS memb
        (SELECT count(*) FROM edges e WHERE e.ip = c.ip)::BIGINT AS payloads
 FROM comp c"""
 
+TIMED_REQUESTS = REQUESTS + f"""
+, timed AS (
+  SELECT *, {FLAGGED} AS hit, try_strptime(log_date || ' ' || log_time, '%Y-%m-%d %H:%M:%S') AS ts
+  FROM requests
+  WHERE regexp_full_match(log_date, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}')
+    AND regexp_full_match(log_time, '([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]')
+)"""
+
+ATTACKER_SESSIONS_SQL = TIMED_REQUESTS + """
+, marked AS (
+  SELECT *, count(*) OVER (PARTITION BY ip, ts) AS at_once,
+         CASE WHEN date_diff('second', lag(ts) OVER (PARTITION BY ip ORDER BY ts), ts) <= 1800 THEN 0 ELSE 1 END AS fresh
+  FROM timed WHERE ts IS NOT NULL
+),
+numbered AS (SELECT *, sum(fresh) OVER (PARTITION BY ip ORDER BY ts) AS session FROM marked)
+SELECT ip, strftime(min(ts), '%Y-%m-%d %H:%M:%S') AS first_seen, strftime(max(ts), '%Y-%m-%d %H:%M:%S') AS last_seen,
+       date_diff('second', min(ts), max(ts)) AS seconds, count(*) AS requests, count(DISTINCT url) AS urls,
+       max(at_once) AS peak
+FROM numbered GROUP BY ip, session"""
+
+UNBLOCKED_ATTACKERS_SQL = TIMED_REQUESTS + """
+, decisions AS (
+  SELECT ip, decided_at, arg_max(lower(trim(verdict)), verdict_id) AS verdict
+  FROM ip_verdicts WHERE decided_at IS NOT NULL GROUP BY ip, decided_at
+)
+SELECT t.ip, count(*) AS requests, count(*) FILTER (hit) AS injections,
+       min(log_date || ' ' || log_time) AS first_seen, max(log_date || ' ' || log_time) AS last_seen
+FROM timed t ASOF JOIN decisions d ON t.ip = d.ip AND t.ts >= d.decided_at
+WHERE d.verdict = 'malicious' GROUP BY t.ip"""
+
+EVALUATE_DETECTORS_SQL = REQUESTS + """
+, judged AS (
+  SELECT ip, arg_max(lower(trim(verdict)), (decided_at, verdict_id)) AS verdict FROM ip_verdicts GROUP BY ip
+),
+fired AS (
+  SELECT ip, 'injection' AS signal FROM ip_scores WHERE injection > 0
+  UNION ALL SELECT ip, 'burst' FROM ip_scores WHERE burst > 0
+  UNION ALL SELECT ip, 'recovery' FROM ip_scores WHERE recovery > 0
+  UNION ALL SELECT ip, 'any' FROM ip_scores
+  UNION ALL SELECT ip, 'scanner' FROM requests WHERE status = '404' GROUP BY ip HAVING count(DISTINCT url) >= 10
+),
+counted AS (
+  SELECT s.signal, count(*) FILTER (verdict = 'malicious' AND f.ip IS NOT NULL) AS hits,
+         count(*) FILTER (verdict = 'malicious' AND f.ip IS NULL) AS misses,
+         count(*) FILTER (verdict = 'benign' AND f.ip IS NOT NULL) AS false_alarms
+  FROM judged j CROSS JOIN (VALUES ('injection'), ('burst'), ('recovery'), ('any'), ('scanner')) s(signal)
+  LEFT JOIN fired f ON f.ip = j.ip AND f.signal = s.signal GROUP BY s.signal
+)
+SELECT *, hits / nullif(hits + false_alarms, 0) AS precision, hits / nullif(hits + misses, 0) AS recall FROM counted"""
+
+DETECT_REQUEST_FOLDER_SQL = REQUESTS + """
+SELECT 'detector' AS kind, ip, log_date, log_time, url, count(*) AS count FROM flagged GROUP BY ALL
+UNION ALL SELECT 'counter', ip, log_date, log_time, NULL, requests FROM rates
+UNION ALL SELECT 'state', ip, NULL, NULL, url, errors FROM recoveries"""
+
 APPROX_RATE_QUANTILES_EXACT_SQL = REQUESTS + """
 , ranked AS (SELECT requests, row_number() OVER (ORDER BY requests) AS k, count(*) OVER () AS n FROM rates)
 SELECT p.p, (SELECT requests FROM ranked WHERE k = CAST(ceil(p.p * n) AS BIGINT)) AS requests
