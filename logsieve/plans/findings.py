@@ -80,8 +80,8 @@ def build_threat_report(spark: SparkSession, tables_dir: str, output: str | None
 
 
 def fresh_findings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw log's three detector tables as archive rows."""
-    stats = raw_log.stats(spark, tables_dir)
+    """The raw log's three detector tables as archive rows, from statistics stored once."""
+    stats = raw_log.stats(spark, tables_dir).checkpoint()
     return findings.findings_as_rows(
         detect.injection_counts(stats), detect.request_rates(stats), detect.error_then_success(stats))
 

@@ -144,8 +144,8 @@ MANIFEST_SCHEMA = T.StructType([
 
 
 def daily_findings(requests: DataFrame) -> dict[str, DataFrame]:
-    """The three finding tables computed per log date, with recovery pairs per date."""
-    stats = detect.request_stats(requests)
+    """The three finding tables computed per log date, with recovery pairs per date, from statistics stored once."""
+    stats = detect.request_stats(requests).checkpoint()
     rollup = score.signal_rollup(stats, scope=("log_date",), order=("log_time",))
     pairs = rollup.where((F.col("level") == "pair") & F.col("recovered"))
     return {
@@ -174,7 +174,8 @@ def backfill_findings_by_date(spark: SparkSession, tables_dir: str, first: str |
     requests = requests.where(in_range)
     run = uuid.uuid4().hex[:12]
     for kind, df in daily_findings(requests).items():
-        df.write.mode("errorifexists").partitionBy("log_date").parquet(join(store, kind, f"run={run}"))
+        # Rows gather by date, large dates over several tasks, so that not every task writes a file per date.
+        df.hint("rebalance", "log_date").write.mode("errorifexists").partitionBy("log_date").parquet(join(store, kind, f"run={run}"))
     fresh = None
     for kind in BACKFILL_KINDS:
         dates = read_optional_parquet(spark, join(store, kind), BACKFILL_SCHEMAS[kind])

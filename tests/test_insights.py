@@ -83,7 +83,7 @@ def test_classifier_beats_majority_on_held_out_clients(spark):
     held = scored.where(F.col("holdout") & F.col("label").isNotNull())
     labels = [r.label for r in held.select("label").collect()]
     majority = max(labels.count(1.0), labels.count(0.0)) / len(labels)
-    assert learn.holdout_accuracy(scored) >= majority
+    assert learn.holdout_accuracy(scored) > majority + 0.1
     assert scored.count() == scored.select("ip").distinct().count()
 
 
@@ -96,6 +96,24 @@ def test_signal_weights_and_anomalies(spark):
     assert anomalies.count() == raw_log.client_profiles(spark, tables_dir).count()
 
 
+PROFILE = "ip string, requests bigint, urls bigint, seconds bigint, errors bigint, injection bigint, burst bigint, recovery bigint"
+
+
+def test_weights_follow_the_signal_that_separates(spark):
+    # Made-up clients: only injections tell malicious from benign ones.
+    rows = [(f"c{i}", 10, 5, 10, 0, 9 * (i % 2), i % 3, i % 5) for i in range(60)]
+    verdicts = spark.createDataFrame([(f"c{i}", "malicious" if i % 2 else "benign") for i in range(60)], "ip string, verdict string")
+    weights = {r.signal: r.weight for r in learn.signal_weights(spark.createDataFrame(rows, PROFILE), verdicts).collect()}
+    assert weights["injection"] > 1 and max(abs(weights["burst"]), abs(weights["recovery"])) < 0.3
+
+
+def test_an_unusual_client_scores_highest(spark):
+    # Made-up clients: one sends a thousand times as much as the rest.
+    rows = [(f"c{i}", 10 + i % 7, 5 + i % 3, 9 + i % 4, i % 2, 0, 0, 0) for i in range(60)] + [("flood", 12_000, 5, 60, 0, 0, 0, 0)]
+    scores = {r.ip: r.anomaly_score for r in learn.anomaly_scores(spark.createDataFrame(rows, PROFILE)).collect()}
+    assert scores["flood"] > 3 * max(s for ip, s in scores.items() if ip != "flood")
+
+
 def test_sample_keeps_a_stand_in_for_rare_statuses(spark):
 
     rows = [(i, "10.0.0.1", "2024-01-01", "10:00:00", "/", "-", "200") for i in range(1, 3001)]
