@@ -10,8 +10,10 @@ points drawn follows the signature's size, not the counts.
 Steps: equal bags share a class from the start, so thousands of copies cost one
 comparison at most.  Signatures are cut into bands; one document of each band
 value is compared with every other of that value, on the bags themselves.  Turns
-follow with a few random pivots each, which then leave, for the documents still apart,
-until one finds no new link, so groups of near copies never become all their pairs.
+follow with a few random pivots each, which then leave, while they link many documents,
+so groups of near copies never become all their pairs.  Documents that still share a
+band value but no class are then joined exactly, by the rarest shingles of their bags:
+two bags as similar as asked have one of them in common.
 """
 
 from __future__ import annotations
@@ -32,6 +34,10 @@ BAGS = "doc_id long, shingles long, bag_key binary, bag binary, bands array<long
 GAMMA = np.uint64(0x9E3779B97F4A7C15)
 #: Random pivots of a band value in each turn after the first.
 PIVOTS = 4
+#: Pivots go on while a turn links more than this share of the documents compared.
+WORTHWHILE = 0.01
+#: Bits of a shingle hash by which its frequency is counted.
+SLOT_BITS = 20
 
 
 def processes(hashes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -156,6 +162,86 @@ def pairs_with_pivots(own: DataFrame, pivots: DataFrame, turn: int) -> DataFrame
     return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
+def with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """`members` (band, doc_id) with own, the class so far."""
+    return stored(members.join(classes.withColumnRenamed("first", "doc_id"), "doc_id", "left").select(
+        "band", "doc_id", F.coalesce("component", "doc_id").alias("own")), "near_duplicate_components")
+
+
+def merged(links: DataFrame, classes: DataFrame) -> DataFrame:
+    """The classes (first, component) after the new links (a, b)."""
+    return connected_components(links.unionByName(classes.toDF("a", "b")), "a", "b").toDF("first", "component").checkpoint()
+
+
+def frequencies(bags: DataFrame) -> np.ndarray:
+    """How often shingles occur in the bags, by the first SLOT_BITS bits of their hashes."""
+
+    def count(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        total = np.zeros(1 << SLOT_BITS, "i8")
+        for frame in frames:
+            hashes = np.concatenate([np.empty(0, "u4"), *(unpacked(data)[0] for data in frame["bag"])])
+            total += np.bincount(hashes >> (32 - SLOT_BITS), minlength=len(total))
+        slots = np.flatnonzero(total)
+        yield pd.DataFrame({"slot": slots, "n": total[slots]})
+
+    counted = narrow(bags.select("bag")).mapInPandas(count, "slot long, n long").groupBy("slot").agg(F.sum("n").alias("n")).toArrow()
+    often = np.zeros(1 << SLOT_BITS, "i8")
+    often[counted["slot"].to_numpy()] = counted["n"].to_numpy()
+    return often
+
+
+def rarest(data: bytes, often: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of a bag of which a bag as similar as `least` has one, rarest first, and how many are left from each on.
+
+    The k-th occurrence of a shingle is an element of its own, so bags compare like sets.
+    """
+    hashes, counts = (x.astype("i8") for x in unpacked(data))
+    elements = np.repeat(hashes, counts)
+    size = len(elements)
+    nth = np.arange(size) - np.repeat(counts.cumsum() - counts, counts)
+    elements += nth << 32
+    order = np.lexsort((elements, np.repeat(often[hashes >> (32 - SLOT_BITS)], counts)))
+    kept = elements[order[:size - int(np.ceil(least * size - 1e-6)) + 1]]
+    return kept, size - np.arange(len(kept))
+
+
+def pairs_by_rarest(apart: DataFrame, least: float) -> DataFrame:
+    """All pairs (a, b) of different classes that can reach the similarity, and few others.
+
+    apart has doc_id, own (the class so far) and bag.  With elements in one order
+    for all bags, the first one that two bags share bounds what they share by the
+    elements left from there on.  The bound includes that of the sizes.
+    """
+    often = frequencies(apart)
+
+    def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), 1000):
+                part = frame.iloc[at:at + 1000]
+                found = [rarest(data, often, least) for data in part["bag"]]
+                lengths = [len(kept) for kept, _ in found]
+                yield pd.DataFrame({"element": np.concatenate([kept for kept, _ in found]),
+                                    "doc_id": np.repeat(part["doc_id"].to_numpy(), lengths),
+                                    "own": np.repeat(part["own"].to_numpy(), lengths),
+                                    "size": np.repeat([left[0] for _, left in found], lengths),
+                                    "left": np.concatenate([left for _, left in found])})
+
+    rows = stored(apart.select("doc_id", "own", "bag").mapInPandas(cut, "element long, doc_id long, own long, size long, left long"),
+                  "near_duplicate_rarest")
+    main = (rows.groupBy("element", "own").agg(F.count("*").alias("n")).groupBy("element")
+            .agg(F.max_by("own", F.struct("n", "own")).alias("main"), F.count("*").alias("classes")).where("classes > 1"))
+    rows = stored(rows.join(main.drop("classes"), "element"), "near_duplicate_shared_elements")
+    # The smaller bag shares an earlier element than the larger one needs.  An element's largest class never meets itself.
+    share = least / (1 + least)
+    small = rows.where(F.col("left") >= 2 * share * F.col("size") - 1e-6).selectExpr(
+        "element", "int(own != main) as part", "doc_id as a", "own as own_a", "size as size_a", "left as left_a")
+    large = rows.selectExpr("element", "explode(if(own = main, array(1), array(0, 1))) as part",
+                            "doc_id as b", "own as own_b", "size as size_b", "left as left_b")
+    return small.join(large, ["element", "part"]).where(
+        (F.col("own_a") != F.col("own_b")) & (F.struct("size_a", "a") < F.struct("size_b", "b"))
+        & (F.least("left_a", "left_b") >= share * (F.col("size_a") + F.col("size_b")) - 1e-6)).select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, least: float = 0.8, words: int = 5, bands: int = 32, rows: int = 4) -> DataFrame:
     """One row per document: doc_id and class_id, the smallest doc_id of its class.
 
@@ -179,18 +265,22 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, words: int = 5, bands:
     compared = stored(signed.select("doc_id", "shingles", "bag").join(members.select("doc_id").distinct(), "doc_id", "left_semi"),
                       "near_duplicate_compared")
 
-    classes, turn = spark.createDataFrame([], "first long, component long"), 0
-    while True:
-        own = stored(members.join(classes.withColumnRenamed("first", "doc_id"), "doc_id", "left").select(
-            "band", "doc_id", F.coalesce("component", "doc_id").alias("own")), "near_duplicate_components")
+    enough = WORTHWHILE * compared.count()
+
+    classes, turn, linked = spark.createDataFrame([], "first long, component long"), 0, 0
+    while turn < 2 or linked > enough:
+        own = with_classes(members, classes)
         pivots = stored(drawn_pivots(own, turn), "near_duplicate_pivots")
         links = stored(narrow(verified(pairs_with_pivots(own, pivots, turn), compared, least)), "near_duplicate_links")
-        if turn and links.isEmpty():
-            break
         if turn:  # a pivot has met all others of its band value, so it need not meet them again
             members = own.join(pivots, "band").where("not exists(pivots, x -> x.doc_id = doc_id)").select("band", "doc_id")
-        links = links.unionByName(classes.toDF("a", "b"))
-        classes, turn = connected_components(links, "a", "b").toDF("first", "component").checkpoint(), turn + 1
+        linked, turn = links.count(), turn + 1
+        classes = merged(links, classes)
+    own = with_classes(members, classes)
+    split = own.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high")).where("low < high")
+    apart = stored(compared.join(own.join(split, "band", "left_semi").select("doc_id", "own").distinct(), "doc_id"), "near_duplicate_apart")
+    links = stored(narrow(verified(pairs_by_rarest(apart, least), apart, least)), "near_duplicate_links")
+    classes = merged(links, classes)
     return (signed.select("doc_id", "bag_key").join(equal, "bag_key", "left").join(classes, "first", "left")
             .select("doc_id", F.coalesce("component", "first", "doc_id").alias("class_id")))
 

@@ -43,6 +43,15 @@ def test_near_duplicates(docs):
     assert near_duplicates(docs.limit(0)).count() == 0
 
 
+def test_near_duplicates_within_a_family_of_forms(spark):
+    """Made-up forms are 0.77 alike; only the two that also share entries reach 0.8."""
+    form, forms, pairs = text_of(6, 175), 1000, 1
+    entry = lambda i, k: f"entry{i % (forms - pairs) if k < 4 else i}x{k}"
+    rows = [(i, " ".join([form, *(entry(i, k) for k in range(25))])) for i in range(forms)]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert found == {i: i % (forms - pairs) for i in range(forms)}
+
+
 def test_signature_estimates_weighted_similarity():
     random = np.random.default_rng(5)
     agree, true = [], []
