@@ -2,7 +2,8 @@
 
 Emails, IP addresses, card numbers and phone numbers in their usual forms are
 found by rule.  They are also the seeds of a bootstrapped extraction: the two
-words before a seed are a lexical pattern for its kind, and identifiers in
+words before a seed (or the line's start and its only word, as in "Phone: ...")
+are a lexical pattern for its kind, and identifiers in
 unusual forms (a phone number without its country code, an address spelled
 "name at host dot org") that follow the same words are candidates.  Spark
 scores patterns by their instances and instances by their patterns in turns;
@@ -37,7 +38,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 #: Unusual forms that count only after a learned context.
 LOOSE_NUMBER = re.compile(r"(?<![\w+.])\(?[0-9][0-9 ().-]{5,22}[0-9](?!\w)")
 SPELLED_EMAIL = re.compile(r"\b[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]|\bat\b) ?[A-Za-z0-9-]{1,63}"
-                           r"(?: ?(?:\(dot\)|\[dot\]|\bdot\b) ?[A-Za-z0-9-]{1,63})+")
+                           r"(?:(?:\.| ?(?:\(dot\)|\[dot\]|\bdot\b) ?)[A-Za-z0-9-]{1,63})+", re.IGNORECASE)
 WORD = re.compile(r"[^\W\d_]+")
 #: Characters before a span in which its context words are looked for.
 CONTEXT_REACH = 40
@@ -89,9 +90,17 @@ def loose_spans(text: str) -> Iterator[tuple[str, int, int]]:
             yield "phone", *m.span()
         if 13 <= digits <= 19:
             yield "card", *m.span()
-    if "dot" in text:
-        for m in SPELLED_EMAIL.finditer(text):
-            yield "email", *m.span()
+    for m in SPELLED_EMAIL.finditer(text):
+        yield "email", *m.span()
+
+
+def context(text: str, start: int) -> str | None:
+    """The two words before `start` on its line, of which the first may be the line's start (^)."""
+    _, newline, line = text[max(0, start - CONTEXT_REACH):start].rpartition("\n")
+    words = WORD.findall(line.lower())
+    if words and (newline or start <= CONTEXT_REACH):
+        words.insert(0, "^")
+    return " ".join(words[-2:]) if len(words) > 1 else None
 
 
 def scan(text: str) -> tuple[list[str], list[tuple]]:
@@ -102,9 +111,8 @@ def scan(text: str) -> tuple[list[str], list[tuple]]:
     found = []
     for seed, spans in ((True, base), (False, loose)):
         for kind, start, end in spans:
-            words = WORD.findall(text[max(0, start - CONTEXT_REACH):start].rpartition("\n")[2].lower())
-            if len(words) > 1:
-                found.append((kind, start, end, " ".join(words[-2:]), zlib.crc32(text[start:end].encode("utf-8", "replace")), seed))
+            if words := context(text, start):
+                found.append((kind, start, end, words, zlib.crc32(text[start:end].encode("utf-8", "replace")), seed))
     return [f"{k}:{a}:{b}" for k, a, b in base], found
 
 

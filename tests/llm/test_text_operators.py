@@ -128,6 +128,14 @@ def test_contexts_find_unusual_forms(spark, docs):
     assert mask_personal_data(docs).columns == docs.columns and mask_personal_data(docs).count() == docs.count()
 
 
+def test_labelled_lines_and_spelled_addresses_are_found(spark):
+    """All numbers and addresses are made up for this test."""
+    texts = [f"Note {i}\nPhone: +49 30 12345{i:02}\nMail: user{i}@example.org" for i in range(30)]
+    texts += ["Phone: 030 1234567", "Hello\nMail: jane [at] example.org", "Mail: Joe AT Example DOT org"]
+    found = mask_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in found.orderBy("doc_id").collect()][30:] == ["Phone: [PHONE]", "Hello\nMail: [EMAIL]", "Mail: [EMAIL]"]
+
+
 def test_toxic_documents_are_learned_and_dropped(spark, docs):
     # "blorp..." stands for an insult; its endings in the last rows are not among the labelled ones.
     rows = [(i, text_of(i, 60) + (f" you blorp{'abcdefgh'[i % 8]} " if i % 4 == 0 else " ") + text_of(900 + i, 20)) for i in range(400)]
