@@ -130,19 +130,25 @@ def trusted_instances(found: DataFrame, least: float, support: int, turns: int)
 
     A pattern's confidence is the mean score of its distinct instances; it needs
     `support` different seeds.  An instance's score is 1 for seeds, else its
-    best pattern's confidence.
+    best pattern's confidence.  Towards a pattern a candidate counts only by what
+    other patterns give it, so no pattern raises its own confidence.
     """
     edges = found.groupBy("kind", "context", "value").agg(F.max(F.col("seed").cast("double")).alias("seed"))
     # Only patterns with enough seeds can ever count, and only they are scored.
     strong = edges.groupBy("kind", "context").agg(F.sum("seed").alias("seeds"), F.count("*").alias("n")).where(
         (F.col("seeds") >= support) & (F.col("n") > F.col("seeds")))
     edges = stored(edges.join(strong.select("kind", "context"), ["kind", "context"]), "personal_data_graph")
-    scores = edges.select("kind", "value", F.col("seed").alias("score")).groupBy("kind", "value").agg(F.max("score").alias("score"))
+    value = ["kind", "value"]
+    given = edges.join(edges.groupBy(value).agg(F.max("seed").alias("known")), value).withColumn("score", F.col("known"))
     for _ in range(turns):
-        patterns = edges.join(scores, ["kind", "value"]).groupBy("kind", "context").agg(F.avg("score").alias("confidence"))
-        scores = edges.join(patterns, ["kind", "context"]).groupBy("kind", "value").agg(
-            F.greatest(F.max("seed"), F.max("confidence")).alias("score"))
-    return edges.where("seed = 0").join(scores.where(F.col("score") >= least), ["kind", "value"]).select("kind", "context", "value")
+        patterns = given.groupBy("kind", "context").agg(F.avg("score").alias("confidence"))
+        rated = given.drop("score").join(patterns, ["kind", "context"])
+        best = rated.groupBy(value).agg(F.max(F.struct("confidence", "context")).alias("best"))
+        rated = stored(rated.join(best, value), "personal_data_rated")
+        second = rated.where("context != best.context").groupBy(value).agg(F.max("confidence").alias("second"))
+        given = rated.join(second, value, "left").select("kind", "context", "value", "seed", "known", F.greatest(
+            "known", F.expr("if(context = best.context, coalesce(second, 0), best.confidence)")).alias("score"))
+    return rated.where((F.col("seed") == 0) & (F.greatest("known", "best.confidence") >= least)).select("kind", "context", "value")
 
 
 def personal_data(docs: DataFrame, least: float = 0.8, support: int = 5, turns: int = 3) -> DataFrame:

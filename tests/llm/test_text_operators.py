@@ -136,6 +136,13 @@ def test_labelled_lines_and_spelled_addresses_are_found(spark):
     assert [r.text for r in found.orderBy("doc_id").collect()][30:] == ["Phone: [PHONE]", "Hello\nMail: [EMAIL]", "Mail: [EMAIL]"]
 
 
+def test_patterns_do_not_confirm_themselves(spark):
+    """Five phone numbers do not make phones of seven order numbers after the same words; all are made up."""
+    texts = [f"the number is +49 30 123450{i}" for i in range(5)] + [f"the number is 700-100{i}" for i in range(7)]
+    found = mask_personal_data(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert [r.text for r in found.orderBy("doc_id").collect()] == ["the number is [PHONE]"] * 5 + texts[5:]
+
+
 def test_toxic_documents_are_learned_and_dropped(spark, docs):
     # "blorp..." stands for an insult; its endings in the last rows are not among the labelled ones.
     rows = [(i, text_of(i, 60) + (f" you blorp{'abcdefgh'[i % 8]} " if i % 4 == 0 else " ") + text_of(900 + i, 20)) for i in range(400)]
