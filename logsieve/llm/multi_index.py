@@ -97,7 +97,7 @@ def rerank(row: Row, book: Codebook, most: int) -> Iterator[tuple[int, int, floa
     first, second = book.distances(queries)
     i, j = book.cells(entries)
     away = squared(queries, entries)
-    away[(first[:, i] + second[:, j] > limits[:, None]) | (query_ids[:, None] == ids)] = np.inf
+    away[(first[:, i] + second[:, j] > limits[:, None] * (1 + 1e-9) + 1e-12) | (query_ids[:, None] == ids)] = np.inf
     bound = np.partition(away, min(most, len(ids)) - 1, axis=1)[:, min(most, len(ids)) - 1]
     for query_id, query, far, limit in zip(query_ids, queries, away, bound):
         near = np.flatnonzero((far <= limit + 1e-9) & np.isfinite(far))  # with room for rounding

@@ -2,10 +2,11 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import Row
 from pyspark.sql import functions as F
 
 from logsieve.llm.bit_sliced import top_inner_products
-from logsieve.llm.multi_index import nearest_neighbours
+from logsieve.llm.multi_index import Codebook, nearest_neighbours, rerank
 
 
 @pytest.fixture(scope="module")
@@ -46,3 +47,15 @@ def test_neighbours_are_near_and_ordered(vectors):
         hits += len(set(near) & {i for i, _ in got})
     assert hits >= 0.9 * 8 * 14
     assert nearest_neighbours(table.limit(0), F.col("vec_id") >= 0).count() == 0
+
+
+def test_rounding_does_not_skip_the_last_cell():
+    random = np.random.default_rng(8)
+    book = Codebook(random.normal(size=(4, 3)), random.normal(size=(4, 3)))
+    entries, query = random.normal(size=(9, 6)), random.normal(size=(1, 6))
+    first, second = book.distances(query)
+    i, j = book.cells(entries)
+    limit = (first[:, i] + second[:, j]).max() * (1 - 1e-15)  # as another batch may round it
+    row = Row(ids=np.arange(9).tobytes(), query_ids=np.array([99]).tobytes(), data=entries.tobytes(),
+              queries=np.append(query, limit).tobytes())
+    assert len(list(rerank(row, book, 10))) == 9
