@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +11,7 @@ from logsieve.llm.bag_minhash import near_duplicates
 from logsieve.llm.bit_sliced import top_inner_products
 from logsieve.llm.chat import chat_texts
 from logsieve.llm.corpus import table
+from logsieve.llm.metric_join import linked_documents
 from logsieve.llm.multi_index import nearest_neighbours
 from logsieve.llm.packing import pack_documents
 from logsieve.llm.personal_data import personal_data, span_digest
@@ -17,6 +20,7 @@ from logsieve.llm.sharding import place_on_shards
 from logsieve.llm.tokens import tokenizer_file
 from logsieve.llm.toxicity import learn_grammar, toxicity
 from logsieve.llm.training_order import read_training_order, write_training_order
+from logsieve.llm.vector_codes import compress_vectors
 from logsieve.session import run_folder
 
 
@@ -78,3 +82,18 @@ def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
     sampled = sample_segmentations(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
     return sampled.select("doc_id", "sample", F.size("ids").alias("pieces"), F.crc32(F.array_join("ids", ",")).alias("ids_crc32"),
                           "log_probability", "inclusion")
+
+
+def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding as four code bytes in hex, with its error, its label's total error and the codebooks' checksum."""
+    rows, books = compress_vectors(table(spark, folder, "embeddings"))
+    by_label = rows.groupBy(F.col("label").alias("of")).agg(F.sum("error").alias("label_error"))
+    code = F.lower(F.array_join(F.transform("codes", lambda c: F.lpad(F.hex(c), 2, "0")), ""))
+    checksum = sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return rows.join(by_label, rows["label"].eqNullSafe(by_label["of"])).select(
+        "vec_id", code.alias("code"), "error", "label_error", F.lit(checksum).alias("codebooks_sha256"))
+
+
+def linked_document_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's number of shingles and the group of documents that it is linked with."""
+    return linked_documents(table(spark, folder, "documents"))

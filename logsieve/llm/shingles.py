@@ -41,12 +41,10 @@ class Powers:
 POWERS = Powers()
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """A 64-bit hash for each word, in order."""
-    data = np.frombuffer(text.lower().encode("utf-8", "replace"), "u1")
+def run_hashes(data: np.ndarray, inside: np.ndarray) -> np.ndarray:
+    """A 64-bit hash for each run of bytes that are marked as inside, in order."""
     if not len(data):
         return np.empty(0, "u8")
-    inside = WORD_BYTE[data]
     edges = np.flatnonzero(np.diff(np.concatenate([[False], inside, [False]])))
     first, last = edges[::2], edges[1::2]
     up, down = POWERS.of(len(data))
@@ -54,9 +52,14 @@ def word_hashes(text: str) -> np.ndarray:
     return mixed((sums[last] - sums[first]) * down[first])
 
 
-def shingle_hashes(text: str, size: int) -> np.ndarray:
-    """A 64-bit hash for each shingle, in order, repeated ones too."""
-    words = word_hashes(text)
+def word_hashes(text: str) -> np.ndarray:
+    """A 64-bit hash for each word, in order."""
+    data = np.frombuffer(text.lower().encode("utf-8", "replace"), "u1")
+    return run_hashes(data, WORD_BYTE[data])
+
+
+def shingled(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash for each shingle of hashed words, in order, repeated ones too."""
     if not len(words):
         return words
     size = min(size, len(words))
@@ -66,6 +69,11 @@ def shingle_hashes(text: str, size: int) -> np.ndarray:
     return mixed(total + np.uint64(size))
 
 
+def shingle_hashes(text: str, size: int) -> np.ndarray:
+    """A 64-bit hash for each shingle of a text, in order, repeated ones too."""
+    return shingled(word_hashes(text), size)
+
+
 def bag(text: str, size: int) -> tuple[np.ndarray, np.ndarray]:
     """The distinct shingle hashes, ascending, and how often each occurs."""
     return np.unique(shingle_hashes(text, size), return_counts=True)
