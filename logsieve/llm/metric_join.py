@@ -28,9 +28,11 @@ from logsieve.llm.corpus import stored, texts
 from logsieve.llm.shingles import mixed, run_hashes, shingled
 from logsieve.operators.graph import connected_components, narrow
 
-SETS = "doc_id long, size long, key_a long, key_b long, shingles array<long>"
+DIGESTS = "doc_id long, size long, key_a long, key_b long, sample array<long>"
 BETWEEN = np.array([b == 32 or 9 <= b <= 13 for b in range(256)])
 LOWER = np.array([b + 32 if 65 <= b <= 90 else b for b in range(256)], "u1")
+#: Share of all possible shingles by which documents without any link are told at first.
+SAMPLED = 0.3
 #: Bits of a shingle hash by which its frequency is counted.
 SLOT_BITS = 20
 #: Pivots that split a region, and shingles of a region that one task joins.
@@ -46,31 +48,48 @@ def shingle_set(text: str, words: int) -> np.ndarray:
     return np.unique(shingled(run_hashes(LOWER[data], ~BETWEEN[data]), words).view("i8"))
 
 
+def as_lists(sets: list[np.ndarray]) -> pa.ListArray:
+    return pa.ListArray.from_arrays(np.append(0, np.cumsum([len(s) for s in sets])).astype("i4"), np.concatenate(sets))
+
+
+def set_digests(docs: DataFrame, words: int) -> DataFrame:
+    """The size of each document's set, two hashes that are equal for equal sets, and the shingles of a fixed share of all."""
+    below = int((SAMPLED - 0.5) * 2**64)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                sets = [shingle_set(text, words) for text in part["text"].to_pylist()]
+                totals = [[len(s), s.sum(), mixed(s.view("u8")).view("i8").sum()] for s in sets]
+                yield pa.RecordBatch.from_arrays([part["doc_id"], *map(pa.array, np.array(totals, "i8").T),
+                                                  as_lists([s[:np.searchsorted(s, below)] for s in sets])],
+                                                 ["doc_id", "size", "key_a", "key_b", "sample"])
+
+    return texts(docs).mapInArrow(run, DIGESTS)
+
+
 def shingle_sets(docs: DataFrame, words: int) -> DataFrame:
-    """Each document's set, its size and two hashes that are equal for equal sets."""
+    """doc_id, size and shingles of each document."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
                 sets = [shingle_set(text, words) for text in part["text"].to_pylist()]
-                size = np.array([len(s) for s in sets], "i8")
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(size), pa.array(np.array([s.sum() for s in sets], "i8")),
-                     pa.array(np.array([mixed(s.view("u8")).view("i8").sum() for s in sets], "i8")),
-                     pa.ListArray.from_arrays(np.append(0, size.cumsum()).astype("i4"), np.concatenate(sets))],
-                    ["doc_id", "size", "key_a", "key_b", "shingles"])
+                yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array([len(s) for s in sets], "i8"), as_lists(sets)],
+                                                 ["doc_id", "size", "shingles"])
 
-    return texts(docs).mapInArrow(run, SETS)
+    return texts(docs).mapInArrow(run, "doc_id long, size long, shingles array<long>")
 
 
-def linkable(sets: DataFrame, percent: int) -> DataFrame:
-    """The sets of which enough shingles occur in another set."""
-    shingles = sets.select("doc_id", F.explode("shingles").alias("shingle"))
-    single = shingles.groupBy("shingle").agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
-    single = single.groupBy("doc_id").agg(F.count("*").alias("alone"))
-    return sets.join(single, "doc_id", "left").where(
-        100 * (F.col("size") - F.coalesce("alone", F.lit(0))) >= percent * F.col("size")).select("doc_id", "size", "shingles")
+def linkable(sets: DataFrame, name: str, shingles: str, percent: int) -> DataFrame:
+    """The `name` of each set in which few enough of the given shingles occur in no other set."""
+    single = sets.select(name, F.explode(shingles).alias("shingle")).groupBy("shingle").agg(
+        F.min(name).alias(name), F.max(name).alias("last")).where(F.col(name) == F.col("last"))
+    single = single.groupBy(name).agg(F.count("*").alias("alone"))
+    return sets.select(name, "size").distinct().join(single, name, "left").where(
+        100 * F.coalesce("alone", F.lit(0)) <= (100 - percent) * F.col("size")).select(name)
 
 
 def frequencies(sets: DataFrame) -> np.ndarray:
@@ -202,14 +221,17 @@ def linked_documents(docs: DataFrame, percent: int = 80, words: int = 5, most: i
     none and link with nothing.  Rows that repeat a doc_id are one document; rows
     without doc_id have no component.  No documents give no rows.
     """
-    sets = stored(shingle_sets(docs, words), "metric_join_sets")
+    digests = stored(set_digests(docs, words), "metric_join_digests")
     key = ["size", "key_a", "key_b"]
-    firsts = stored(sets.where("size > 0 and doc_id is not null").groupBy(*key).agg(F.min("doc_id").alias("first")), "metric_join_firsts")
-    distinct = sets.join(firsts.withColumnRenamed("first", "doc_id"), [*key, "doc_id"], "left_semi").select("doc_id", "size", "shingles")
-    near = stored(linkable(distinct, percent), "metric_join_linkable")
+    real = digests.where("size > 0 and doc_id is not null")
+    firsts = stored(real.groupBy(*key).agg(F.min("doc_id").alias("first")), "metric_join_firsts")
+    # Few texts pass the sampled shingles; only theirs are compared whole.
+    passed = firsts.join(linkable(real, "key_a", "sample", percent), "key_a", "left_semi").select(F.col("first").alias("doc_id"))
+    sets = stored(shingle_sets(docs.join(passed, "doc_id", "left_semi"), words), "metric_join_sets")
+    near = stored(sets.join(linkable(sets, "doc_id", "shingles", percent), "doc_id", "left_semi"), "metric_join_linkable")
     regions = small_regions(first_regions(near, percent), near, percent, most)
     links = regions.join(near, "doc_id").groupBy("region").applyInPandas(
         lambda frame: links_of(frame, percent), "a long, b long")
     components = connected_components(stored(links.distinct(), "metric_join_links"), "a", "b").toDF("first", "component")
-    return sets.select("doc_id", *key).join(firsts, key, "left").join(components, "first", "left").select(
+    return digests.select("doc_id", *key).join(firsts, key, "left").join(components, "first", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id"))
