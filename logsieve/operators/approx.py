@@ -74,3 +74,21 @@ def sample_by_status(requests: DataFrame, fraction: float = 0.01, seed: int = 17
         .select(*[F.col("status") if c == "status" else F.col(f"_m.{c}").alias(c) for c in cols])
     )
     return sampled.unionByName(stand_ins)
+
+
+def daily_client_sketches(requests: DataFrame, log_k: int = DISTINCT_LOG_K) -> DataFrame:
+    """Per real log date: a sketch of fixed size of its clients, as log_date and clients."""
+    day = F.when(F.col("log_date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date("log_date", "yyyy-MM-dd"))
+    return requests.select("ip", day.alias("log_date")).where("log_date is not null").groupBy("log_date").agg(
+        F.hll_sketch_agg("ip", log_k).alias("clients"))
+
+
+def clients_by_period(sketches: DataFrame, periods: DataFrame) -> DataFrame:
+    """Estimated distinct clients of each period (last_date as date, days), by merging its days' sketches.
+
+    A date may have several sketches; clients that are in more than one count once.
+    """
+    dates = periods.distinct().withColumn("log_date", F.explode(F.expr("sequence(date_sub(last_date, days - 1), last_date)")))
+    merged = dates.join(sketches, "log_date", "left").groupBy("last_date", "days").agg(F.hll_union_agg("clients").alias("clients"))
+    return merged.select(F.date_format("last_date", "yyyy-MM-dd").alias("last_date"), "days",
+                         F.coalesce(F.hll_sketch_estimate("clients").cast("double"), F.lit(0.0)).alias("clients"))
