@@ -127,6 +127,27 @@ def bags(docs: DataFrame, words: int, bands: int, rows: int) -> DataFrame:
     return texts(docs).mapInPandas(sign, BAGS)
 
 
+def with_shared_shingles(compared: DataFrame, least: float) -> DataFrame:
+    """Those bags of which at least the share `least` occurs in other bags too; no others can be as similar.
+
+    Shingles whose 32 bits agree count as one, so a bag is never left out by mistake.
+    """
+
+    def listed(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            for at in range(0, len(frame), 1000):
+                part = frame.iloc[at:at + 1000]
+                found = [unpacked(data) for data in part["bag"]]
+                yield pd.DataFrame({"shingle": np.concatenate([h for h, _ in found]).view("i4"), "n": np.concatenate([n for _, n in found]),
+                                    "doc_id": np.repeat(part["doc_id"].to_numpy(), [len(h) for h, _ in found])})
+
+    alone = compared.select("doc_id", "bag").mapInPandas(listed, "shingle int, n long, doc_id long").groupBy("shingle").agg(
+        F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last"), F.sum("n").alias("n")).where("doc_id = last")
+    alone = alone.groupBy("doc_id").agg(F.sum("n").alias("alone"))
+    return compared.join(alone, "doc_id", "left").where(
+        F.coalesce("alone", F.lit(0)) <= (1 - least) * F.col("shingles") + 1e-6).drop("alone")
+
+
 def verified(pairs: DataFrame, of: DataFrame, least: float) -> DataFrame:
     """Those (a, b) of `pairs` whose bags in `of` reach the similarity."""
     side = lambda name: of.select(F.col("doc_id").alias(name), F.col("bag").alias(f"bag_{name}"),
@@ -148,7 +169,8 @@ def drawn_pivots(own: DataFrame, turn: int) -> DataFrame:
     own has band, doc_id and own (the class so far).  The first turn has one
     pivot, the smallest document; later turns draw PIVOTS random ones.
     """
-    orders = [F.xxhash64("doc_id", "band", F.lit(turn), F.lit(i)) for i in range(PIVOTS)] if turn else [F.col("doc_id")]
+    # One order for all band values lets a document meet the same pivots in most of them.
+    orders = [F.xxhash64("doc_id", F.lit(turn), F.lit(i)) for i in range(PIVOTS)] if turn else [F.col("doc_id")]
     drawn = [F.min(F.struct(order.alias("order"), "doc_id", "own")) for order in orders]
     return (own.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.array(*drawn).alias("drawn"))
             .where("low < high").selectExpr("band", "array_distinct(transform(drawn, x -> struct(x.doc_id, x.own))) as pivots"))
@@ -263,7 +285,9 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, words: int = 5, bands:
     shared = banded.groupBy("band").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).where("first < last")
     members = stored(banded.join(shared.select("band"), "band", "left_semi"), "near_duplicate_members")
     compared = stored(signed.select("doc_id", "shingles", "bag").join(members.select("doc_id").distinct(), "doc_id", "left_semi"),
-                      "near_duplicate_compared")
+                      "near_duplicate_sharing")
+    compared = stored(with_shared_shingles(compared, least), "near_duplicate_compared")
+    members = stored(members.join(compared.select("doc_id"), "doc_id", "left_semi"), "near_duplicate_members")
 
     enough = WORTHWHILE * compared.count()
 

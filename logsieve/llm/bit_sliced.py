@@ -82,9 +82,10 @@ def look_up(row: Row, most: int, scale: int) -> Iterator[tuple[int, int, int]]:
     ids, query_ids = np.frombuffer(row.ids, "i8"), np.frombuffer(row.query_ids, "i8")
     dims = int(np.frombuffer(row.data, "i8", 1)[0])
     bits, least = np.frombuffer(row.data, "i8", 2 * dims, 8).reshape(2, dims)
-    maps = np.frombuffer(row.data, "u8", offset=8 + 16 * dims).reshape(int(bits.sum()), -1)
+    words = ceil(len(ids) / 64)
+    maps = np.frombuffer(row.data, "u8", offset=8 + 16 * dims).reshape(int(bits.sum()), words)  # none if all vectors are equal
     first = np.concatenate([[0], bits.cumsum()])
-    everyone = np.zeros(maps.shape[1] * 64 if len(maps) else ceil(len(ids) / 64) * 64, "u1")
+    everyone = np.zeros(words * 64, "u1")
     everyone[:len(ids)] = 1
     for query_id, query in zip(query_ids, np.floor(scale * np.frombuffer(row.queries).reshape(len(query_ids), -1)).astype("i8")):
         columns: dict[int, list[np.ndarray]] = {}
@@ -97,7 +98,7 @@ def look_up(row: Row, most: int, scale: int) -> Iterator[tuple[int, int, int]]:
                 if factor >> s & 1:
                     for t in range(len(own)):
                         columns.setdefault(s + t, []).append(own[t:t + 1])
-        total = add_up(columns, len(everyone) // 64)
+        total = add_up(columns, words)
         among = everyone.copy()
         among[np.searchsorted(ids, query_id):np.searchsorted(ids, query_id, "right")] = 0
         chosen = top_rows(total, np.packbits(among, bitorder="little").view("u8"), most)

@@ -17,7 +17,7 @@ from __future__ import annotations
 
 import hashlib
 import re
-import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 
 import pandas as pd
@@ -103,16 +103,28 @@ def context(text: str, start: int) -> str | None:
     return " ".join(words[-2:]) if len(words) > 1 else None
 
 
+def value_key(value: str) -> int:
+    """A 64-bit hash, by which equal values are recognised."""
+    return int.from_bytes(hashlib.blake2b(value.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
+
+
 def scan(text: str) -> tuple[list[str], list[tuple]]:
     """Base spans as kind:start:end, and what the context graph needs of every seed and candidate."""
     base = base_spans(text)
-    covered = sorted((start, end) for _, start, end in base)
-    loose = [s for s in loose_spans(text) if not any(a < s[2] and s[1] < b for a, b in covered)]
+    starts, ends = [], []  # of stretches without a gap between spans
+    for start, end in sorted((start, end) for _, start, end in base):
+        if ends and start <= ends[-1]:
+            ends[-1] = max(ends[-1], end)
+        else:
+            starts.append(start), ends.append(end)
+    # The first stretch that ends after a candidate's start is the only one that can begin before its end.
+    free = lambda start, end: (at := bisect_right(ends, start)) == len(ends) or starts[at] >= end
+    loose = [s for s in loose_spans(text) if free(*s[1:])]
     found = []
     for seed, spans in ((True, base), (False, loose)):
         for kind, start, end in spans:
             if words := context(text, start):
-                found.append((kind, start, end, words, zlib.crc32(text[start:end].encode("utf-8", "replace")), seed))
+                found.append((kind, start, end, words, value_key(text[start:end]), seed))
     return [f"{k}:{a}:{b}" for k, a, b in base], found
 
 

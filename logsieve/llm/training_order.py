@@ -35,6 +35,7 @@ RUN = re.compile(r"\s\s")
 #: Words kept per task; beyond it the store starts anew.
 MOST_WORDS = 600_000
 ROUNDS = 4
+SHARD_CHARACTERS = 32_000_000
 #: Numbers set aside for the sequences of one partition.
 PER_PART = 1 << 32
 
@@ -114,11 +115,13 @@ def sequences(docs: DataFrame, tokenizer: str, length: int, end_id: int, pad: in
 
 
 def write_training_order(docs: DataFrame, tokenizer: str, path: str, length: int = 2048, end_id: int = 50256,
-                         pad: int = 50256, key: int = 1, shards: int = 64) -> None:
+                         pad: int = 50256, key: int = 1, shards: int | None = None) -> None:
     """Write all sequences of `docs` in a random but reproducible order, one file per shard, in folders shard=k.
 
-    Choose `shards` so that one fits a task; a record takes 2 * length + 1 bytes.
+    By default there is a shard for every 32 million characters, so that one fits a task at any size.
     """
+    if shards is None:
+        shards = 1 + (docs.agg(F.sum(F.length("text").cast("long"))).first()[0] or 0) // SHARD_CHARACTERS
     rows = sequences(docs, tokenizer, length, end_id, pad)
     size = docs.rdd.getNumPartitions() * PER_PART
 
@@ -139,6 +142,8 @@ def read_training_order(spark: SparkSession, path: str, length: int = 2048, firs
     """
     stride = 2 * length + 1
     files = spark.read.format("binaryFile").load(path)
+    if "shard" not in files.columns:  # nothing was written
+        return spark.createDataFrame([], "slot long, shard int, position long, ids binary")
     sizes = sorted((int(r.shard), r.length // stride) for r in files.select("shard", "length").collect())  # one row per shard
     starts = dict(zip((k for k, _ in sizes), np.cumsum([0] + [n for _, n in sizes]).tolist()))
     wanted = [k for k, n in sizes if starts[k] + n > first_slot]

@@ -1,6 +1,8 @@
 """Corpus operators on small rows made up for these tests, odd ones included."""
 
+import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -10,13 +12,13 @@ from tokenizers import Tokenizer
 from logsieve.llm.bag_minhash import drop_near_duplicates, near_duplicates, packed, signature, similarity, unpacked
 from logsieve.llm.chat import chat_texts
 from logsieve.llm.packing import pack_documents, packs
-from logsieve.llm.personal_data import base_spans, mask_personal_data, personal_data, span_digest
+from logsieve.llm.personal_data import base_spans, mask_personal_data, personal_data, scan, span_digest
 from logsieve.llm.segmentation import SPACE, WORD, Lattices, decoded, distinct_paths, sample_segmentations
 from logsieve.llm.sharding import lookup_table, place_on_shards
 from logsieve.llm.shingles import bag
 from logsieve.llm.tokens import tokenizer_file
 from logsieve.llm.toxicity import drop_toxic
-from logsieve.llm.training_order import ByteTokenizer, permuted, read_training_order, write_training_order
+from logsieve.llm.training_order import PER_PART, ByteTokenizer, permuted, read_training_order, write_training_order
 
 WORDS = [f"word{i}" for i in range(4000)]
 
@@ -185,10 +187,49 @@ def test_training_order_round_trip(spark, docs, scratch):
     records = [stream[i:i + 64].ljust(64, b"\0") for i in range(0, len(stream), 64)]
     records[-1] = (stream[64 * (len(records) - 1):] + np.full(32, 50256, "<u2").tobytes())[:64]
     assert sorted(rows["slot"]) == list(range(len(records))) and sorted(map(bytes, rows["ids"])) == sorted(records)
+    # Sequences lie in the order of the permuted numbers that they had in the only partition.
+    places = permuted(np.arange(len(records)), PER_PART, 1)
+    assert rows.sort_values("slot")["ids"].map(bytes).tolist() == [records[i] for i in places.argsort()]
     later = read_training_order(spark, scratch + "/order", length=32, first_slot=10).toPandas()
     assert later.sort_values("slot")["ids"].map(bytes).tolist() == rows.sort_values("slot")["ids"].map(bytes).tolist()[10:]
 
 
+def test_no_documents_leave_no_shard(spark, docs, scratch):
+    write_training_order(docs.limit(0), tokenizer_file("byte_bpe_50k.tiktoken"), scratch + "/none")
+    assert read_training_order(spark, scratch + "/none").count() == 0
+
+
+def test_spans_of_a_long_text_take_linear_time():
+    # Made-up addresses and order numbers, 100,000 lines of each.
+    text = "".join(f"from 10.{i % 256}.0.{i % 251}\nat last {1000000 + i}\n" for i in range(100_000))
+    start = time.monotonic()
+    base, found = scan(text)
+    assert len(base) == 100_000 and sum(not seed for *_, seed in found) == 100_000
+    assert time.monotonic() - start < 60
+
+
+def test_near_duplicates_equal_all_pairs(spark):
+    draw = random.Random(6)
+    word = lambda: "w%d" % draw.randrange(3000)
+    texts = []
+    for family in range(12):  # from a few copies to many, most of which are less similar to each other than asked
+        base = [word() for _ in range(100)]
+        for _ in range(draw.choice([1, 3, 60])):
+            copy = list(base)
+            for _ in range(draw.randrange(7)):
+                copy[draw.randrange(100)] = word()
+            texts.append(" ".join(copy))
+    bags = [bag(text, 5) for text in texts]
+    group = list(range(len(texts)))
+    for a in group[:]:
+        for b in range(a):
+            if group[a] != group[b] and similarity(bags[a], bags[b]) >= 0.8:
+                low, high = sorted((group[a], group[b]))
+                group = [low if g == high else g for g in group]
+    found = near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.class_id for r in found] == group
+
+
 def test_segmentations_follow_gumbel_top_k(docs):
     path = tokenizer_file("piece_bpe_32k.model")
     lattices = Lattices(path)

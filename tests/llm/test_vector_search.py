@@ -32,6 +32,13 @@ def test_inner_products_are_exact(vectors):
     assert top_inner_products(table.limit(0), F.col("vec_id") >= 0).count() == 0
 
 
+@pytest.mark.parametrize("copies", [1, 3])
+def test_inner_products_of_equal_vectors(spark, copies):
+    table = spark.createDataFrame([(i, [0.5, -1.0]) for i in range(copies)], "vec_id long, embedding array<double>")
+    found = {tuple(r) for r in top_inner_products(table, F.col("vec_id") == 0).collect()}
+    assert found == {(0, i, i, 32 * 32 + 64 * 64) for i in range(1, copies)}
+
+
 def test_neighbours_are_near_and_ordered(vectors):
     rows, table = vectors
     ids, whole = np.array([i for i, _ in rows]), np.array([v for _, v in rows])
