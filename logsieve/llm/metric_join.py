@@ -193,25 +193,42 @@ def small_regions(regions: DataFrame, sets: DataFrame, percent: int, most: int)
     return whole
 
 
-def links_of(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
-    """Links (a, b) of one region that join all documents linked in it, directly or through others."""
-    ids, size = frame["doc_id"].to_numpy(), frame["size"].to_numpy()
-    own, open_ = np.arange(len(frame)), np.ones(len(frame), bool)
-    found, common = [], sharing(frame)
+def merged_classes(frame: pd.DataFrame, percent: int) -> pd.DataFrame:
+    """Merge the classes (own) of a region's documents that are linked; returns each class (a) and its new name (b)."""
+    size, common = frame["size"].to_numpy(), sharing(frame)
+    names, own = np.unique(frame["own"].to_numpy(), return_inverse=True)
+    before, open_ = own.copy(), np.ones(len(frame), bool)
     while True:
-        count = np.bincount(own[open_], minlength=len(own))
+        count = np.bincount(own[open_], minlength=len(names))
         if (count > 0).sum() < 2:
-            return pd.DataFrame(found, columns=["a", "b"], dtype="i8")
+            return pd.DataFrame({"a": names[before], "b": names[own]}).drop_duplicates()
         # Those in small classes first: most pairs of a large class are never compared.
         pivot = int(np.where(open_, count[own], len(own) + 1).argmin())
         n = common(frame["shingles"].iloc[pivot])
-        near = (100 * n >= percent * (size + size[pivot] - n)) & (own != own[pivot])
-        for other in np.unique(own[near]):
-            found.append((ids[pivot], ids[np.flatnonzero(near & (own == other))[0]]))
-            own[own == other] = own[pivot]
+        near = np.unique(own[100 * n >= percent * (size + size[pivot] - n)])
+        own[np.isin(own, near)] = near[0]
         open_[pivot] = False
 
 
+def links_within(regions: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links (a, b) that join all documents linked within a region, directly or through others.
+
+    A document's set goes to its largest region first.  Regions whose documents
+    met there, or are in one class since, need no other look.
+    """
+    merge = lambda rows: rows.join(sets, "doc_id").groupBy("region").applyInPandas(
+        lambda frame: merged_classes(frame, percent), "a long, b long")
+    sizes = regions.groupBy("region").agg(F.count("*").alias("n"))
+    homes = regions.join(sizes, "region").groupBy("doc_id").agg(F.max(F.struct("n", "region"))["region"].alias("region"))
+    homes = stored(homes.withColumn("own", F.col("doc_id")), "metric_join_homes")
+    first = stored(merge(homes), "metric_join_first_links")
+    classes = homes.select("doc_id", F.col("region").alias("home")).join(first.toDF("doc_id", "own"), "doc_id")
+    placed = stored(regions.join(classes, "doc_id"), "metric_join_placed")
+    unsettled = placed.groupBy("region").agg(*[f(c).alias(f"{f.__name__}_{c}") for f in (F.min, F.max) for c in ("home", "own")]).where(
+        "min_home != max_home and min_own != max_own")
+    return first.unionByName(merge(placed.drop("home").join(unsettled.select("region"), "region", "left_semi"))).where("a != b")
+
+
 def linked_documents(docs: DataFrame, percent: int = 80, words: int = 5, most: int = MOST) -> DataFrame:
     """One row per document: doc_id, n_shingles and component_id, the smallest doc_id reachable by links.
 
@@ -230,8 +247,7 @@ def linked_documents(docs: DataFrame, percent: int = 80, words: int = 5, most: i
     sets = stored(shingle_sets(docs.join(passed, "doc_id", "left_semi"), words), "metric_join_sets")
     near = stored(sets.join(linkable(sets, "doc_id", "shingles", percent), "doc_id", "left_semi"), "metric_join_linkable")
     regions = small_regions(first_regions(near, percent), near, percent, most)
-    links = regions.join(near, "doc_id").groupBy("region").applyInPandas(
-        lambda frame: links_of(frame, percent), "a long, b long")
-    components = connected_components(stored(links.distinct(), "metric_join_links"), "a", "b").toDF("first", "component")
+    links = stored(links_within(regions, near, percent).distinct(), "metric_join_links")
+    components = connected_components(links, "a", "b").toDF("first", "component")
     return digests.select("doc_id", *key).join(firsts, key, "left").join(components, "first", "left").select(
         "doc_id", F.col("size").alias("n_shingles"), F.coalesce("component", "first", "doc_id").alias("component_id"))
