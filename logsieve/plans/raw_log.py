@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from logsieve.functions.text import ipv4_network
+from logsieve.functions.text import injection_flag, ipv4_network
 from logsieve.operators import deliveries, detect, normalize, rank, score, traffic, verdicts
 from logsieve.sources import tables
 
@@ -87,7 +87,9 @@ def ip_scores(spark: SparkSession, tables_dir: str,
 
 
 def url_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return score.url_scores(marks(spark, tables_dir))
+    """Injections and recovered errors per URL; only requests that can count towards them are shuffled."""
+    counting = F.col("status").isin(detect.ERROR_STATUS, detect.SUCCESS_STATUS) | injection_flag(F.col("param"))
+    return score.url_scores(detect.request_marks(requests(spark, tables_dir).where(counting)))
 
 
 _IP_COLUMNS = ["rank", "ip", "injection", "burst", "recovery", "score"]
