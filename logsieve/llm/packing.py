@@ -2,8 +2,9 @@
 
 Shortest-pack-first over the length histogram: documents are cut into pieces
 of at most `capacity` ids, and only the histogram of piece lengths (at most
-`capacity` rows) comes to the driver.  Lengths are placed longest first; each
-goes to existing packs that have room, fullest fit first, or opens new packs.
+`capacity` rows) comes to the driver.  Lengths are placed longest first, each
+into the shortest pack so far; if it doesn't fit there, it fits nowhere and
+opens new packs.
 Packs of the same make-up are one pattern with a count, so the work follows
 the number of lengths, not of documents.  Patterns are then joined back to the
 pieces by each piece's rank among those of its length.
@@ -15,7 +16,7 @@ rows are packed as often as they occur.
 from __future__ import annotations
 
 import zlib
-from bisect import bisect_left, insort
+from bisect import insort
 from collections.abc import Iterable, Iterator
 
 import numpy as np
@@ -24,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from logsieve.llm.corpus import stored, texts
-from logsieve.llm.tokens import WordTokenizer
+from logsieve.llm.tokens import word_tokenizer
 
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, part int, nth long, ids binary"
 PACKED = ("doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
@@ -37,7 +38,7 @@ def pieces(docs: DataFrame, tokenizer: str, capacity: int, end_id: int, keep_ids
     """Cut documents every `capacity` ids; nth counts pieces of one length within a partition."""
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model, end = WordTokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
+        model, end = word_tokenizer(tokenizer), np.array([end_id], "<u4").tobytes()
         seen = np.zeros(capacity + 1, "int64")
         for frame in frames:
             for at in range(0, len(frame), BATCH):
@@ -78,23 +79,21 @@ def packs(histogram: Iterable[tuple[int, int]], capacity: int) -> list[tuple[dic
 
     for length, left in sorted(histogram, reverse=True):
         while left:
-            at = bisect_left(rooms, length)
-            if at == len(rooms):  # no room anywhere: open packs of this length alone
+            if not rooms or rooms[-1] < length:  # no room anywhere: open packs of this length alone
                 each = min(left, capacity // length)
                 number = left // each
                 put({length: each}, number, capacity - each * length)
                 left -= number * each
                 continue
-            room = rooms[at]
+            room = rooms[-1]
             pattern, count = open_packs[room].pop()
             if not open_packs[room]:
-                del open_packs[room], rooms[at]
-            each = min(left, room // length)
-            number = min(count, left // each)
+                del open_packs[room], rooms[-1]
+            number = min(count, left)
             if count > number:
                 put(pattern, count - number, room)
-            put({**pattern, length: pattern.get(length, 0) + each}, number, room - each * length)
-            left -= number * each
+            put({**pattern, length: pattern.get(length, 0) + 1}, number, room - length)
+            left -= number
     return done + [p for of_room in open_packs.values() for p in of_room]
 
 

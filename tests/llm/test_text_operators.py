@@ -16,7 +16,7 @@ from logsieve.llm.personal_data import base_spans, mask_personal_data, personal_
 from logsieve.llm.segmentation import SPACE, WORD, Lattices, decoded, distinct_paths, sample_segmentations
 from logsieve.llm.sharding import lookup_table, place_on_shards
 from logsieve.llm.shingles import bag
-from logsieve.llm.tokens import tokenizer_file
+from logsieve.llm.tokens import WordTokenizer, tokenizer_file
 from logsieve.llm.toxicity import drop_toxic
 from logsieve.llm.training_order import PER_PART, ByteTokenizer, permuted, read_training_order, write_training_order
 
@@ -94,6 +94,21 @@ def test_packs_hold_the_histogram():
     assert placed == histogram and all(sum(n * k for n, k in p.items()) <= 512 for p, _ in patterns)
 
 
+def test_a_length_goes_into_the_shortest_pack():
+    assert sorted(packs([(6, 1), (5, 1), (3, 1), (1, 1)], 10), key=repr) == [({5: 1, 3: 1}, 1), ({6: 1, 1: 1}, 1)]
+
+
+def test_words_encode_as_the_whole_text_does():
+    """Deliberately odd texts, made up for the test."""
+    path, random = tokenizer_file("word_bpe_49k.json"), np.random.default_rng(5)
+    parts = [*"aB9' \x00\x7f\x1c\x85\u0301éİΣςK½٣,.-!<|\n\t", "'S", "'Re", "<|endoftext|>", "don'T", "</w>"]
+    odd = ["".join(random.choice(parts, n)) for n in random.integers(0, 15, 5000)]
+    model = Tokenizer.from_file(path)
+    model.encode_special_tokens = True
+    want = [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(odd, add_special_tokens=False)]
+    assert WordTokenizer(path).encode(odd) == want
+
+
 # Addresses and numbers below are made up.
 PLAIN = {
     "email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)",
