@@ -15,7 +15,7 @@ from logsieve.llm.metric_join import linked_documents
 from logsieve.llm.multi_index import nearest_neighbours
 from logsieve.llm.packing import pack_documents
 from logsieve.llm.personal_data import personal_data, span_digest
-from logsieve.llm.segmentation import sample_segmentations
+from logsieve.llm.segmentation import decoded, sample_segmentations
 from logsieve.llm.sharding import place_on_shards
 from logsieve.llm.tokens import tokenizer_file
 from logsieve.llm.toxicity import learn_grammar, toxicity
@@ -78,10 +78,14 @@ def toxicity_scores(spark: SparkSession, folder: str, least: float = 0.3) -> Dat
 
 
 def sampled_segmentations(spark: SparkSession, folder: str) -> DataFrame:
-    """Two distinct random segmentations of every document: size, checksum of the ids, log probability, inclusion."""
-    sampled = sample_segmentations(table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    """Two distinct random segmentations of every document: size, checksum of the ids, log probability, inclusion.
+
+    restored tells whether the ids decode to the document's text.
+    """
+    model = tokenizer_file("piece_bpe_32k.model")
+    sampled = sample_segmentations(table(spark, folder, "documents"), model)
     return sampled.select("doc_id", "sample", F.size("ids").alias("pieces"), F.crc32(F.array_join("ids", ",")).alias("ids_crc32"),
-                          "log_probability", "inclusion")
+                          "log_probability", "inclusion", (F.crc32(decoded(F.col("ids"), model)) == F.col("text_crc32")).alias("restored"))
 
 
 def vector_code_table(spark: SparkSession, folder: str) -> DataFrame:

@@ -24,14 +24,14 @@ from itertools import count
 import numpy as np
 import pandas as pd
 import sentencepiece
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from logsieve.llm.corpus import texts
 
 SPACE = "▁"
 WORD = re.compile(f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+")
-SAMPLED = "doc_id long, sample int, ids array<int>, log_probability double, inclusion double"
+SAMPLED = "doc_id long, sample int, ids array<int>, log_probability double, inclusion double, text_crc32 long"
 #: Log weight of a character that has no piece, for each of its bytes.
 BYTE_WEIGHT = -12.0
 #: Lattices of words kept per task; beyond it the store starts anew.
@@ -133,6 +133,7 @@ def sample_segmentations(docs: DataFrame, model: str, most: int = 2, seed: int =
 
     Texts with fewer segmentations give all they have; null and empty texts have
     one, without ids.  Rows that repeat a doc_id and text repeat their samples.
+    text_crc32 is the checksum of the text, to compare with what ids decode to.
     """
 
     def sample(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -143,17 +144,36 @@ def sample_segmentations(docs: DataFrame, model: str, most: int = 2, seed: int =
                 for doc, text in frame.iloc[at:at + 100].itertuples(index=False):
                     random = np.random.default_rng([seed, zlib.crc32(f"{doc}".encode())])
                     words = [lattices.of(w) for w in WORD.findall(SPACE + text.replace(" ", SPACE))] if text else []
-                    rows += [(doc, n, *found) for n, found in enumerate(distinct_paths(words, most, random))]
-                yield pd.DataFrame(rows, columns=["doc_id", "sample", "ids", "log_probability", "inclusion"]).astype({"doc_id": "Int64"})
+                    checksum = zlib.crc32(text.encode("utf-8", "replace"))
+                    rows += [(doc, n, *found, checksum) for n, found in enumerate(distinct_paths(words, most, random))]
+                yield pd.DataFrame(rows, columns=[c.split()[0] for c in SAMPLED.split(", ")]).astype({"doc_id": "Int64"})
 
     # Drawing costs far more than moving a text, so texts are dealt out evenly first.
     tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return texts(docs).repartition(tasks).mapInPandas(sample, SAMPLED)
 
 
-def decoded(ids: list[int], model: str) -> str:
-    """The text of a segmentation, exactly as it was but for the marker character itself, read as a space."""
-    pieces = sentencepiece.SentencePieceProcessor(model_file=model)
-    spelled = b"".join(bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.encode()
-                       for i, p in ((i, pieces.id_to_piece(i)) for i in ids))
-    return spelled.decode("utf-8").replace(SPACE, " ")[1:]
+def decoded(ids: Column, model: str) -> Column:
+    """The text of each array of ids, exactly as it was but for the marker character itself, read as a space.
+
+    No ids give an empty text, null gives null.  Ids that are control pieces or
+    outside the vocabulary spell nothing; bytes that are no valid text become U+FFFD.
+    """
+
+    @F.pandas_udf("string")
+    def decode(arrays: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        pieces = sentencepiece.SentencePieceProcessor(model_file=model)
+        silent = {i for i in range(len(pieces)) if pieces.is_control(i) or pieces.is_unknown(i)}
+        spelled = {i: bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.encode()
+                   for i in range(len(pieces)) if i not in silent for p in [pieces.id_to_piece(i)]}
+
+        def text(array: np.ndarray | None) -> str | None:
+            if array is None:
+                return None
+            joined = b"".join(spelled.get(i, b"") for i in array.tolist()).decode("utf-8", "replace")
+            return joined.replace(SPACE, " ").removeprefix(" ")
+
+        for part in arrays:
+            yield part.map(text)
+
+    return decode(ids)

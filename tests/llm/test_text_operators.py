@@ -7,6 +7,8 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from logsieve.llm.bag_minhash import drop_near_duplicates, near_duplicates, packed, signature, similarity, unpacked
@@ -245,6 +247,17 @@ def test_near_duplicates_equal_all_pairs(spark):
     assert [r.class_id for r in found] == group
 
 
+def test_decoding_odd_ids(spark):
+    path = tokenizer_file("piece_bpe_32k.model")
+    model = SentencePieceProcessor(model_file=path)
+    texts = ["Hello  there, Zoë \U0001f600", ""]
+    rows = [(0, None), (1, [model.piece_to_id("<0xC3>")]), (2, [-1, 10**6, 0, 1, 2])]
+    rows += [(3 + i, model.encode(t)) for i, t in enumerate(texts)]
+    ids = spark.createDataFrame(rows, "n int, ids array<int>")
+    found = [r[0] for r in ids.orderBy("n").select(decoded(F.col("ids"), path)).collect()]
+    assert found == [None, "\ufffd", "", *texts]
+
+
 def test_segmentations_follow_gumbel_top_k(docs):
     path = tokenizer_file("piece_bpe_32k.model")
     lattices = Lattices(path)
@@ -256,7 +269,8 @@ def test_segmentations_follow_gumbel_top_k(docs):
     expected = np.bincount(np.argsort(-noise)[:, :3].ravel(), minlength=len(every)) / 3000
     share = np.array([sum(k in {tuple(p[0]) for p in d} for d in drawn) / 3000 for k in every])
     assert np.abs(share - expected).max() < 0.05
-    rows = sample_segmentations(docs.where("doc_id in (1, 6, 7, 8, 11)"), path).collect()
+    sampled = sample_segmentations(docs.where("doc_id in (1, 6, 7, 8, 11)"), path)
+    rows = sampled.withColumn("text", decoded(F.col("ids"), path)).collect()
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
-    assert all(decoded(r.ids, path) == texts[r.doc_id] for r in rows)
+    assert all(r.text == texts[r.doc_id] and zlib.crc32(r.text.encode()) == r.text_crc32 for r in rows)
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows) == 8
