@@ -5,8 +5,8 @@ batch, `files_per_batch` at a time), runs until the input available now is
 consumed, and returns its final result.  Run it again with the same `output`
 folder and it resumes from its checkpoint, taking only files it has not seen.
 
-No watermark is set anywhere: late lines must count however late they are, so
-aggregation state is kept for every key.  Spark keeps that state in its
+Only sessions have a watermark.  Elsewhere late lines must count however late
+they are, so aggregation state is kept for every key.  Spark keeps that state in its
 checkpointed state store, spilling to the RocksDB provider when configured.
 """
 
@@ -18,8 +18,10 @@ from pyspark.sql import types as T
 
 from logsieve.operators import detect, feed, normalize, rank, score
 from logsieve.operators.feed import REQUEST_FIELDS
+from logsieve.operators.sessions import DEFAULT_IDLE_GAP
 from logsieve.session import join, run_folder
 from logsieve.sources import tables
+from logsieve.streaming.sessions import DEFAULT_LATENESS, SessionTable
 from logsieve.streaming.sinks import ChangelogTable
 
 _S, _L = T.StringType(), T.LongType()
@@ -288,3 +290,18 @@ def stream_top_ips(spark: SparkSession, tables_dir: str, output: str | None = No
     last_epoch = latest.agg(F.max("_epoch")).first()[0]
     return latest.where(F.col("_epoch") == last_epoch).select(
         F.col("rank").cast("int").alias("rank"), "ip", "injection", "burst", "recovery", "score")
+
+
+def stream_sessions(spark: SparkSession, tables_dir: str, output: str | None = None,
+                    source: str | None = None, files_per_batch: int = 1,
+                    gap: int = DEFAULT_IDLE_GAP, lateness: int = DEFAULT_LATENESS) -> DataFrame:
+    """Sessions of each client as lines arrive; those that no line in time can change are final.
+
+    Lines more than `lateness` seconds older than the newest line of earlier batches
+    are set aside: `SessionTable.late` of the folder `sessions` in `output` lists them.
+    """
+    output = output or run_folder(spark, "stream_sessions")
+    table = SessionTable(spark, join(output, "sessions"), gap, lateness)
+    requests = _requests_stream(spark, tables_dir, source, files_per_batch)
+    _run(requests.writeStream.foreachBatch(table.write), join(output, "_checkpoint"))
+    return table.sessions()
