@@ -18,8 +18,10 @@ from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
 #: Characters that Python's split() takes for white space and the tokenizer doesn't.
 ODD_SPACES = re.compile("[\x1c-\x1f]")
-#: How the tokenizer cuts lower-case ASCII words before it looks up ids.
-PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
+#: Words of ASCII and accented Latin letters, which have one form only and fold letter by letter.
+LATIN = re.compile("[!-~À-ÖØ-öø-įı-ňŊ-ž]+")
+#: How the tokenizer cuts such words, in lower case, before it looks up ids.
+PARTS = re.compile("'s|'t|'re|'ve|'m|'ll|'d|[a-zß-öø-ž]+|[0-9]|[^a-zß-öø-ž0-9]+")
 #: Words, and characters in them, that a worker keeps; beyond it the store starts anew.
 MOST_WORDS = 1_200_000
 MOST_CHARACTERS = 16_000_000
@@ -45,7 +47,8 @@ class WordTokenizer:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.whole, self.parts = Tokenizer.from_file(path), Tokenizer.from_file(path)
         # Parts come in lower case and cut, so that their model can skip both steps.
-        self.parts.normalizer, self.parts.pre_tokenizer = normalizers.Sequence([]), pre_tokenizers.Sequence([])
+        self.parts.normalizer = normalizers.Sequence([])
+        self.parts.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         for model in (self.whole, self.parts):
             model.encode_special_tokens = True  # their strings in a text are ordinary text
         self.known: dict[str, bytes] = {}
@@ -53,9 +56,11 @@ class WordTokenizer:
 
     def learn(self, words: list[str]) -> None:
         """Store the ids of new words."""
-        plain = {w: PARTS.findall(w.lower()) for w in words if w.isascii() and w.isprintable()}
-        of_part = encoded(self.parts, list(set(chain.from_iterable(plain.values()))))
-        self.known.update((w, b"".join(map(of_part.__getitem__, parts))) for w, parts in plain.items())
+        plain = {w: PARTS.findall(w.lower()) for w in words if LATIN.fullmatch(w)}
+        new = {part for parts in plain.values() for part in parts if part not in self.known}
+        # A part is a word too: most words are their only part and done with it.
+        self.known.update(encoded(self.parts, list(new)))
+        self.known.update((w, b"".join(map(self.known.__getitem__, parts))) for w, parts in plain.items() if w not in new)
         self.known.update(encoded(self.whole, [w for w in words if w not in plain]))
         self.characters += sum(map(len, words))
 

@@ -105,6 +105,7 @@ def test_words_encode_as_the_whole_text_does():
     path, random = tokenizer_file("word_bpe_49k.json"), np.random.default_rng(5)
     parts = [*"aB9' \x00\x7f\x1c\x85\u0301éİΣςK½٣,.-!<|\n\t", "'S", "'Re", "<|endoftext|>", "don'T", "</w>"]
     odd = ["".join(random.choice(parts, n)) for n in random.integers(0, 15, 5000)]
+    odd += [a + chr(c) + b for c in range(33, 600) for a, b in (("", ""), ("a", "B"), ("'", "s"), ("É", "'S"))]
     model = Tokenizer.from_file(path)
     model.encode_special_tokens = True
     want = [np.array(e.ids, "<u4").tobytes() for e in model.encode_batch_fast(odd, add_special_tokens=False)]
