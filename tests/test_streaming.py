@@ -12,6 +12,7 @@ from logsieve.sources import tables
 from logsieve.streaming import jobs as streams
 from logsieve.streaming import sinks
 from tests.conftest import sf_dir
+from tests.fixtures import TEMPLATE, lines_df
 
 PIECES = 4
 
@@ -54,10 +55,10 @@ def test_restart_reaches_batch_result(spark, pieces, scratch, job, batch):
     source = os.path.join(stage_dir, "*", "*.parquet")
     output = os.path.join(scratch, "out")
     _stage(pieces, stage_dir, 2)
-    job(spark, "", output=output, source=source)
+    job(spark, "", output=output, source=source, files_per_batch=1)
     _stage(pieces, stage_dir, PIECES)
     # The second run resumes from the checkpoint and takes one new file per batch.
-    final = job(spark, "", output=output, source=source)
+    final = job(spark, "", output=output, source=source, files_per_batch=1)
     expected = batch(spark, sf_dir("sf0.001"))
     cols = expected.columns
     assert sorted(map(tuple, final.select(*cols).collect())) == sorted(map(tuple, expected.collect()))
@@ -69,7 +70,7 @@ def test_burst_alerts_emit_each_key_once(spark, pieces, scratch):
     _stage(pieces, stage_dir, PIECES)
     output = os.path.join(scratch, "out")
     streams.stream_burst_alerts(spark, "", output=output, source=os.path.join(stage_dir, "*", "*.parquet"),
-                                threshold=1)
+                                threshold=1, files_per_batch=1)
     alerts = spark.read.parquet(os.path.join(output, "alerts", "changes"))
     assert alerts.count() == alerts.select("ip", "log_date", "log_time").distinct().count()
 
@@ -123,7 +124,7 @@ def test_feed_replays_in_later_batches_count_once(spark, scratch):
     first.coalesce(1).write.parquet(os.path.join(source, "a"))
     second.coalesce(1).write.parquet(os.path.join(source, "b"))
     out = streams.stream_request_feed(spark, "", output=os.path.join(scratch, "out"),
-                                      source=os.path.join(source, "*", "*.parquet"))
+                                      source=os.path.join(source, "*", "*.parquet"), files_per_batch=1)
     expected = feed.feed_requests(spark, sf_dir("sf0.001"))
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.select(*out.columns).collect()))
 
@@ -144,3 +145,23 @@ def test_top_list_survives_a_stop_inside_a_batch(spark, scratch, monkeypatch):
     monkeypatch.setattr(sinks.ChangelogTable, "write", write)
     got = [(r["rank"], r.ip, r.score) for r in streams.stream_top_ips(spark, tables_dir, output=scratch + "/top").collect()]
     assert sorted(got) == [(r["rank"], r.ip, r.score) for r in raw_log.top_ips(spark, tables_dir).orderBy("rank").collect()]
+
+
+def test_small_files_share_a_batch_and_leave_no_state(spark, pieces, scratch):
+    """One batch per file, or counts held by the executors, would let a long log take ever longer."""
+    output = os.path.join(scratch, "out")
+    streams.stream_request_rates(spark, "", output=output, source=os.path.join(pieces, "*", "*.parquet"))
+    assert len([n for n in os.listdir(os.path.join(output, "_checkpoint", "commits")) if n.isdigit()]) == 1
+    assert not os.path.exists(os.path.join(output, "_checkpoint", "state"))
+
+
+def test_burst_spread_over_files_is_found(spark, scratch):
+    """Clients and lines are made up for the test: no file alone holds enough requests of the second."""
+    source = os.path.join(scratch, "lines")
+    for k, n in enumerate([3, 1, 2]):
+        lines = [(10 * k + i, TEMPLATE.format(date="2024-01-01", time="00:00:01", url="/", param="-", ip="a", status=200))
+                 for i in range(n)]
+        lines_df(spark, lines).coalesce(1).write.parquet(os.path.join(source, f"{k}"))
+    got = streams.stream_burst_alerts(spark, "", os.path.join(scratch, "out"), os.path.join(source, "*", "*.parquet"),
+                                      files_per_batch=1, threshold=4)
+    assert [tuple(r) for r in got.collect()] == [("a", "2024-01-01", "00:00:01", 6)]
