@@ -107,11 +107,12 @@ def ingested(spark: SparkSession, store: str, outcome: str = ACCEPTED) -> DataFr
 
 
 def ingest_log_deliveries(spark: SparkSession, tables_dir: str, store: str | None = None,
-                          batch_size: int = 32, max_batches: int | None = None) -> DataFrame:
+                          batch_size: int = 5000, max_batches: int | None = None) -> DataFrame:
     """Load delivered log files in delivery_id order, once per log file, resumably.
 
     Runs batches until no delivery is pending (or `max_batches` ran) and
-    returns the request table loaded so far.
+    returns the request table loaded so far.  Every batch looks through the deliveries
+    and the progress so far, so many small batches cost more than their lines do.
     """
     store = store or run_folder(spark, "ingest_log_deliveries")
     runs = 0

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from datetime import datetime
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -12,6 +13,7 @@ from logsieve.operators import detect, normalize
 from logsieve.plans import findings, incremental, pipeline, raw_log
 from logsieve.sources import tables, textio
 from tests.conftest import sf_dir
+from tests.fixtures import TEMPLATE
 
 
 def _rows(df):
@@ -75,6 +77,19 @@ def test_ingest_resumes_without_loss_or_repeat(spark, scratch):
     assert final.count() == expected.count()
 
 
+def test_many_small_deliveries_load_in_one_batch(spark, scratch):
+    """Deliveries and lines are made up for the test; each batch costs a dozen jobs however few lines it has."""
+    at = datetime(2024, 1, 1)
+    rows = [(k, f"{k}.log", "site", "10.0.0.1", at, at) for k in range(100)]
+    spark.createDataFrame(rows, tables.LOG_DELIVERIES).write.parquet(os.path.join(scratch, "log_deliveries.parquet"))
+    line = TEMPLATE.format(date="2024-01-01", time="00:00:01", url="/", param="-", ip="a", status=200)
+    spark.createDataFrame([(k, k, 1, line) for k in range(100)], tables.ACCESS_LINES).write.parquet(
+        os.path.join(scratch, "access_lines.parquet"))
+    store = os.path.join(scratch, "store")
+    assert incremental.ingest_log_deliveries(spark, scratch, store=store).count() == 100
+    assert len(os.listdir(os.path.join(store, "_progress"))) == 1
+
+
 def test_backfill_replaces_only_its_dates(spark, scratch):
     store = os.path.join(scratch, "by_date")
     tables_dir = sf_dir("sf0.01")
