@@ -15,7 +15,7 @@ from logsieve.llm.bag_minhash import drop_near_duplicates, near_duplicates, pack
 from logsieve.llm.chat import chat_texts
 from logsieve.llm.packing import pack_documents, packs
 from logsieve.llm.personal_data import base_spans, mask_personal_data, personal_data, scan, span_digest
-from logsieve.llm.segmentation import SPACE, WORD, Lattices, decoded, distinct_paths, sample_segmentations
+from logsieve.llm.segmentation import SPACE, WORD, Lattices, decoded, distinct_paths, sample_segmentations, sampled_paths
 from logsieve.llm.sharding import lookup_table, place_on_shards
 from logsieve.llm.shingles import bag
 from logsieve.llm.tokens import WordTokenizer, tokenizer_file
@@ -275,3 +275,15 @@ def test_segmentations_follow_gumbel_top_k(docs):
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     assert all(r.text == texts[r.doc_id] and zlib.crc32(r.text.encode()) == r.text_crc32 for r in rows)
     assert len({(r.doc_id, tuple(r.ids)) for r in rows}) == len(rows) == 8
+
+
+def test_a_million_characters_are_segmented_within_seconds():
+    lattices, draw = Lattices(tokenizer_file("piece_bpe_32k.model")), np.random.default_rng(2)
+    known = ["".join(map(chr, draw.integers(97, 123, size=7))) for _ in range(20_000)]  # made-up words
+    words, counts = draw.integers(len(known), size=150_000), np.full(300, 500)
+    start = time.process_time()
+    found = sampled_paths(lattices.of(*known), words, counts, 2, np.arange(300, dtype="u8"))
+    assert time.process_time() - start < 6
+    # A text's segmentations are the same without the others beside it.
+    alone = sampled_paths(lattices.of(*(known[w] for w in words[500:1000])), np.arange(500), counts[:1], 2, np.array([1], "u8"))[0]
+    assert [ids.tolist() for ids, *_ in alone] == [ids.tolist() for ids, *_ in found[1]]
