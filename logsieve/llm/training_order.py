@@ -23,7 +23,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import tiktoken
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from logsieve.llm.corpus import texts
@@ -146,13 +146,12 @@ def read_training_order(spark: SparkSession, path: str, length: int = 2048, firs
         return spark.createDataFrame([], "slot long, shard int, position long, ids binary")
     sizes = sorted((int(r.shard), r.length // stride) for r in files.select("shard", "length").collect())  # one row per shard
     starts = dict(zip((k for k, _ in sizes), np.cumsum([0] + [n for _, n in sizes]).tolist()))
-    wanted = [k for k, n in sizes if starts[k] + n > first_slot]
-
-    def records(rows: Iterator[Row]) -> Iterator[tuple]:
-        for row in rows:
-            for at in range(max(0, first_slot - starts[row.shard]) * stride, len(row.content), stride):
-                yield starts[row.shard] + at // stride, row.shard, at, bytearray(row.content[at:at + stride - 1])
-
-    # A row is a whole file, so rows reach Python one by one, not in record batches.
-    chosen = files.where(F.col("shard").isin(wanted)).select("shard", "content")
-    return spark.createDataFrame(chosen.rdd.mapPartitions(records), "slot long, shard int, position long, ids binary")
+    wanted = [(k, starts[k], max(0, first_slot - starts[k]), n) for k, n in sizes if starts[k] + n > first_slot]
+    if not wanted:
+        return spark.createDataFrame([], "slot long, shard int, position long, ids binary")
+    # Records are cut out one by one, so a task holds one file and never a second copy of it.
+    ranges = spark.createDataFrame(wanted, "of int, start long, low long, high long")
+    chosen = files.where(F.col("shard").isin([k for k, *_ in wanted])).join(F.broadcast(ranges), F.col("shard") == F.col("of"))
+    return chosen.select("shard", "start", "content", F.explode(F.expr("sequence(low, high - 1)")).alias("nth")).select(
+        (F.col("start") + F.col("nth")).alias("slot"), F.col("shard").cast("int").alias("shard"),
+        (F.col("nth") * stride).alias("position"), F.expr(f"substring(content, int(nth * {stride} + 1), {stride - 1})").alias("ids"))

@@ -287,3 +287,10 @@ def test_a_million_characters_are_segmented_within_seconds():
     # A text's segmentations are the same without the others beside it.
     alone = sampled_paths(lattices.of(*(known[w] for w in words[500:1000])), np.arange(500), counts[:1], 2, np.array([1], "u8"))[0]
     assert [ids.tolist() for ids, *_ in alone] == [ids.tolist() for ids, *_ in found[1]]
+
+
+def test_shards_are_read_without_python_workers(spark, docs, scratch):
+    write_training_order(docs.coalesce(1), tokenizer_file("byte_bpe_50k.tiktoken"), scratch + "/order", length=32, shards=1)
+    rows = read_training_order(spark, scratch + "/order", length=32)
+    assert rows.inputFiles()  # rows made in Python have none
+    assert read_training_order(spark, scratch + "/order", length=32, first_slot=rows.count()).count() == 0
