@@ -165,3 +165,15 @@ def test_burst_spread_over_files_is_found(spark, scratch):
     got = streams.stream_burst_alerts(spark, "", os.path.join(scratch, "out"), os.path.join(source, "*", "*.parquet"),
                                       files_per_batch=1, threshold=4)
     assert [tuple(r) for r in got.collect()] == [("a", "2024-01-01", "00:00:01", 6)]
+
+
+def test_files_of_a_batch_spread_over_many_tasks(spark, scratch, monkeypatch):
+    """With about one task for each core, a last one would keep all other cores waiting."""
+    source = os.path.join(scratch, "lines")
+    lines_df(spark, [(i, TEMPLATE) for i in range(400)]).repartition(20).write.parquet(source)
+    tasks, rates = [], streams._rates
+    monkeypatch.setattr(streams, "_rates", lambda batch: tasks.append(batch.rdd.getNumPartitions()) or rates(batch))
+    got = streams.stream_request_rates(spark, "", output=os.path.join(scratch, "out"), source=source)
+    assert [r.requests for r in got.collect()] == [400]
+    assert tasks == [20]
+    assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
