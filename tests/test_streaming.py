@@ -177,3 +177,12 @@ def test_files_of_a_batch_spread_over_many_tasks(spark, scratch, monkeypatch):
     assert [r.requests for r in got.collect()] == [400]
     assert tasks == [20]
     assert spark.conf.get("spark.sql.files.minPartitionNum", None) is None
+
+
+def test_feed_files_share_a_batch(spark, scratch):
+    """Every batch reports on all partitions of the ids seen, so one batch per file would flood the driver."""
+    source, output = os.path.join(scratch, "feed"), os.path.join(scratch, "out")
+    records = spark.createDataFrame([(i, "a", "made up for the test") for i in range(100)], tables.REQUEST_LINES)
+    records.repartition(5).write.parquet(source)
+    streams.stream_request_feed(spark, "", output=output, source=source)
+    assert [n for n in os.listdir(os.path.join(output, "_checkpoint", "commits")) if n.isdigit()] == ["0"]
