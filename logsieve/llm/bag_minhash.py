@@ -8,12 +8,12 @@ a probability equal to their weighted Jaccard similarity, and the number of
 points drawn follows the signature's size, not the counts.
 
 Steps: equal bags share a class from the start, so thousands of copies cost one
-comparison at most.  Signatures are cut into bands; one document of each band
-value is compared with every other of that value, on the bags themselves.  Turns
-follow with a few random pivots each, which then leave, while they link many documents,
-so groups of near copies never become all their pairs.  Documents that still share a
-band value but no class are then joined exactly, by the rarest shingles of their bags:
-two bags as similar as asked have one of them in common.
+comparison at most.  Signatures are cut into bands, and each band value has a pivot.  In
+each turn a document is compared with one pivot of another class, on the bags themselves;
+turns go on while they link many documents, so groups of near copies never become all
+their pairs.  Documents that still share a band value but no class are then joined
+exactly, by the rarest shingles of their bags: two bags as similar as asked have one of
+them in common.
 """
 
 from __future__ import annotations
@@ -32,8 +32,6 @@ from logsieve.operators.graph import connected_components, narrow
 
 BAGS = "doc_id long, shingles long, bag_key binary, bag binary, bands array<long>"
 GAMMA = np.uint64(0x9E3779B97F4A7C15)
-#: Random pivots of a band value in each turn after the first.
-PIVOTS = 4
 #: Pivots go on while a turn links more than this share of the documents compared.
 WORTHWHILE = 0.01
 #: Bits of a shingle hash by which its frequency is counted.
@@ -163,25 +161,21 @@ def verified(pairs: DataFrame, of: DataFrame, least: float) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").where(near).mapInPandas(compare, "a long, b long")
 
 
-def drawn_pivots(own: DataFrame, turn: int) -> DataFrame:
-    """The pivots (doc_id, own) of each band value whose members are in more than one class.
+def pairs_with_pivots(own: DataFrame, turn: int) -> DataFrame:
+    """Pairs (a, b) of documents in different classes that share a band value, at most one for each document.
 
-    own has band, doc_id and own (the class so far).  The first turn has one
-    pivot, the smallest document; later turns draw PIVOTS random ones.
+    own has band, doc_id and own (the class so far).  One document stands for each
+    class of a band value, and the first of these, its pivot, is offered to the
+    others.  A document takes the pivot that most of its band values offer, which is
+    likely the most similar one.  The order is another one each turn, but one for all
+    band values, so that many of them have the same pivot.
     """
-    # One order for all band values lets a document meet the same pivots in most of them.
-    orders = [F.xxhash64("doc_id", F.lit(turn), F.lit(i)) for i in range(PIVOTS)] if turn else [F.col("doc_id")]
-    drawn = [F.min(F.struct(order.alias("order"), "doc_id", "own")) for order in orders]
-    return (own.groupBy("band").agg(F.min("own").alias("low"), F.max("own").alias("high"), F.array(*drawn).alias("drawn"))
-            .where("low < high").selectExpr("band", "array_distinct(transform(drawn, x -> struct(x.doc_id, x.own))) as pivots"))
-
-
-def pairs_with_pivots(own: DataFrame, pivots: DataFrame, turn: int) -> DataFrame:
-    """Pairs (a, b) of pivots and members outside their class; in the first turn only one for each member."""
-    pairs = own.join(pivots, "band").selectExpr("doc_id", "explode(filter(pivots, x -> x.own != own)) as pivot").selectExpr("doc_id", "pivot.doc_id as other")
-    if turn == 0:
-        return pairs.groupBy("doc_id").agg(F.min("other").alias("a")).select("a", F.col("doc_id").alias("b"))
-    return pairs.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+    order = F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")
+    standing = own.groupBy("band", "own").agg(F.min(F.struct(order.alias("order"), "doc_id")).alias("first"))
+    pivots = standing.groupBy("band").agg(F.min("first").alias("pivot"), F.count("*").alias("classes")).where("classes > 1")
+    offered = standing.join(pivots, "band").where("first != pivot").selectExpr("first.doc_id", "pivot.doc_id as other")
+    taken = offered.groupBy("doc_id").agg(F.mode("other", deterministic=True).alias("other"))
+    return taken.select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
 
 
 def with_classes(members: DataFrame, classes: DataFrame) -> DataFrame:
@@ -278,7 +272,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, words: int = 5, bands:
     equal = signed.where("bag_key is not null and doc_id is not null").groupBy("bag_key").agg(F.min("doc_id").alias("first"))
     equal = stored(equal, "near_duplicate_equals")
 
-    # Of equal bags one is compared.  A band value's pivot is its smallest document.
+    # Of equal bags one is compared.
     banded = signed.select("doc_id", "bag_key", "bands").join(
         equal.withColumnRenamed("first", "doc_id"), ["bag_key", "doc_id"], "left_semi").select("doc_id", F.explode("bands").alias("band"))
     banded = stored(banded.distinct(), "near_duplicate_bands")
@@ -294,10 +288,7 @@ def near_duplicates(docs: DataFrame, least: float = 0.8, words: int = 5, bands:
     classes, turn, linked = spark.createDataFrame([], "first long, component long"), 0, 0
     while turn < 2 or linked > enough:
         own = with_classes(members, classes)
-        pivots = stored(drawn_pivots(own, turn), "near_duplicate_pivots")
-        links = stored(narrow(verified(pairs_with_pivots(own, pivots, turn), compared, least)), "near_duplicate_links")
-        if turn:  # a pivot has met all others of its band value, so it need not meet them again
-            members = own.join(pivots, "band").where("not exists(pivots, x -> x.doc_id = doc_id)").select("band", "doc_id")
+        links = stored(narrow(verified(pairs_with_pivots(own, turn), compared, least)), "near_duplicate_links")
         linked, turn = links.count(), turn + 1
         classes = merged(links, classes)
     own = with_classes(members, classes)

@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
-from logsieve.llm.bag_minhash import drop_near_duplicates, near_duplicates, packed, signature, similarity, unpacked
+from logsieve.llm import bag_minhash
+from logsieve.llm.bag_minhash import drop_near_duplicates, near_duplicates, packed, signature, similarity, unpacked, verified
 from logsieve.llm.chat import chat_texts
 from logsieve.llm.packing import pack_documents, packs
 from logsieve.llm.personal_data import base_spans, mask_personal_data, personal_data, scan, span_digest
@@ -56,6 +57,22 @@ def test_near_duplicates_within_a_family_of_forms(spark):
     assert found == {i: i % (forms - pairs) for i in range(forms)}
 
 
+def test_each_turn_compares_a_document_with_one_pivot(spark, monkeypatch):
+    """Made-up forms that share many band values, but are not alike enough to link."""
+    form, compared = text_of(6, 175), []
+    rows = [(i, " ".join([form, *(f"entry{i}x{k}" for k in range(25))])) for i in range(200)]
+
+    def counted(pairs, of, least):
+        compared.append(pairs.count())
+        return verified(pairs, of, least)
+
+    monkeypatch.setattr(bag_minhash, "verified", counted)
+    found = near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert all(r.doc_id == r.class_id for r in found.collect())
+    *turns, _ = compared
+    assert 0 < max(turns) <= len(rows)
+
+
 def test_signature_estimates_weighted_similarity():
     random = np.random.default_rng(5)
     agree, true = [], []
